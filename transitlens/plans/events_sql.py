@@ -20,8 +20,8 @@ def _seconds(col: str) -> str:
     )
 
 
-CLEAN_EVENTS_SQL = f"""
-WITH raw_rows AS (SELECT DISTINCT * FROM arrival_events),
+EVENTS_CTES = f"""
+raw_rows AS (SELECT DISTINCT * FROM arrival_events),
 bom_free AS (
   SELECT *, trim(regexp_replace(trim(service_date), '^(' || chr(65279) || '|<U\\+FEFF>)+', '')) AS _s
   FROM raw_rows
@@ -69,13 +69,22 @@ events AS (
 )
 """
 
-MODEL_EVENTS_SQL = CLEAN_EVENTS_SQL + """,
+CLEAN_EVENTS_SQL = "WITH " + EVENTS_CTES
+
+MODEL_EVENTS_CTES = EVENTS_CTES + """,
 model_events AS (
   SELECT * FROM events
   WHERE scheduled_ts IS NOT NULL AND actual_ts IS NOT NULL AND delay_minutes BETWEEN -30 AND 60
 )
 """
 
+MODEL_EVENTS_SQL = "WITH " + MODEL_EVENTS_CTES
+
+
+def with_ctes(*fragments: str) -> str:
+    """A WITH clause from CTE fragments (each a comma-separated list of ``name AS (...)``)."""
+    return "WITH " + ",\n".join(f.strip().strip(",") for f in fragments) + "\n"
+
 TARGET_LIST_SQL = "('14','15','17','22','23','24','26','28','29','31','33','42','44','45','111')"
 
 

@@ -15,7 +15,8 @@ from transitlens.operators import service as svc
 from transitlens.operators import travel
 from transitlens.operators.catalog import route_id_aliases as _route_id_aliases
 from transitlens.operators.catalog import route_stop_catalog as _route_stop_catalog
-from transitlens.plans.events_sql import CLEAN_EVENTS_SQL, TARGET_LIST_SQL as _TARGETS_SQL, delay_stats_sql
+from transitlens.plans.events_sql import CLEAN_EVENTS_SQL, EVENTS_CTES, delay_stats_sql, with_ctes
+from transitlens.plans.events_sql import TARGET_LIST_SQL as _TARGETS_SQL
 from transitlens.session import work_path
 from transitlens.sources import arrivals
 from transitlens.tables import read_table
@@ -381,14 +382,14 @@ def headway_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return svc.headway_consistency(load_events(spark, data_dir))
 
 
-_HEADWAY_ROWS_SQL = """,
+HEADWAY_ROWS_CTES = """
 hw AS (
   SELECT route_id, scheduled_headway AS sh, headway AS h, headway - scheduled_headway AS dev FROM events
   WHERE route_id IS NOT NULL AND scheduled_headway > 0 AND scheduled_headway < 120 AND headway > 0 AND headway < 120
 )
 """
 
-HEADWAY_CONSISTENCY_SQL = CLEAN_EVENTS_SQL + _HEADWAY_ROWS_SQL + """
+HEADWAY_CONSISTENCY_SQL = with_ctes(EVENTS_CTES, HEADWAY_ROWS_CTES) + """
 SELECT route_id, CAST(count(*) AS BIGINT) AS headway_count, avg(sh) AS mean_scheduled, avg(h) AS mean_actual,
   avg(dev) AS mean_dev, stddev_samp(dev) AS std_dev, 1 - avg(abs(dev)) / avg(sh) AS consistency,
   100.0::DOUBLE * count_if(abs(dev) <= 2) / count(*) AS pct_within_2
@@ -401,7 +402,7 @@ def service_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return svc.service_scores(load_events(spark, data_dir))
 
 
-_SERVICE_SCORES_SQL = CLEAN_EVENTS_SQL + _HEADWAY_ROWS_SQL + f""",
+SERVICE_SCORES_CTES = f"""
 cons AS (SELECT route_id, 1 - avg(abs(dev)) / avg(sh) AS consistency FROM hw GROUP BY route_id),
 d AS (
   SELECT route_id, CAST(count(*) AS BIGINT) AS event_count, count(delay_minutes) AS n,
@@ -426,7 +427,7 @@ scores AS (
 )
 """
 
-SERVICE_SCORES_SQL = _SERVICE_SCORES_SQL + "SELECT * FROM scores"
+SERVICE_SCORES_SQL = with_ctes(EVENTS_CTES, HEADWAY_ROWS_CTES, SERVICE_SCORES_CTES) + "SELECT * FROM scores"
 
 
 def service_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,7 +435,7 @@ def service_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
     return svc.service_disparities(svc.service_scores(load_events(spark, data_dir)), threshold_pct=20.0)
 
 
-SERVICE_DISPARITIES_SQL = _SERVICE_SCORES_SQL + """,
+SERVICE_DISPARITIES_SQL = with_ctes(EVENTS_CTES, HEADWAY_ROWS_CTES, SERVICE_SCORES_CTES) + """,
 m AS (SELECT avg(service_score) AS system_mean, stddev_samp(service_score) AS system_std FROM scores)
 SELECT route_id, service_score, 100.0 * (service_score - system_mean) / system_mean AS deviation_pct,
   CASE WHEN service_score > system_mean * 1.2 THEN 'above' WHEN service_score < system_mean * 0.8 THEN 'below'
