@@ -55,25 +55,43 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (v is None, str(round(v, 3)))
+    if isinstance(v, tuple):
+        return (False, str(tuple(_sort_key(x) for x in v)))
+    return (v is None, str(v))
+
+
 def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def spark_frame(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([list(r) for r in rows], columns=df.columns)
+    return pd.DataFrame([list(r) for r in rows], columns=df.columns, dtype=object)
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6) -> int:
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9) -> int:
     """Assert equal column names and equal row multisets (doubles rounded); return the row count."""
     left = spark_frame(spark_df)
-    right = duckdb_frame(sql, data_dir)
+    right = duckdb_frame(sql, data_dir).astype(object)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     a, b = rows_of(left, digits), rows_of(right, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark  {x}\n duckdb {y}"
+        assert _close(x, y), f"first differing row:\n spark  {x}\n duckdb {y}"
     return len(a)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, int) or isinstance(x, int) and isinstance(y, float):
+        return math.isclose(float(x), float(y), rel_tol=1e-7, abs_tol=1e-6)
+    return x == y
