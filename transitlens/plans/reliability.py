@@ -7,6 +7,8 @@ SQL over views named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,30 @@ from transitlens.plans.events_sql import CLEAN_EVENTS_SQL, EVENTS_CTES, delay_st
 from transitlens.plans.events_sql import TARGET_LIST_SQL as _TARGETS_SQL
 from transitlens.session import work_path
 from transitlens.sources import arrivals
-from transitlens.tables import read_table
+from transitlens.tables import read_table, table_path
+
+
+_INGESTED: dict[tuple, str] = {}
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned arrival events of a data folder (lazy; see :func:`arrivals.clean_arrival_events`)."""
-    return arrivals.clean_arrival_events(read_table(spark, data_dir, "arrival_events"))
+    """Cleaned arrival events of a data folder, read from their ingested table.
+
+    The first call in a session ingests the landed export once (see
+    :func:`arrivals.ingest_arrival_events`) into a fresh folder under the shared
+    checkpoint folder; later calls read that Parquet table, partitioned by service
+    year and month, so year filters prune files and lineage stays short. A changed
+    export (size or modification time) is ingested again.
+    """
+    path = table_path(data_dir, "arrival_events")
+    st = os.stat(path) if os.path.exists(path) else None
+    key = (spark.sparkContext.applicationId, os.path.abspath(path), st and st.st_mtime_ns, st and st.st_size)
+    out = _INGESTED.get(key)
+    if out is None:
+        out = work_path(spark, "arrival_events")
+        arrivals.ingest_arrival_events(read_table(spark, data_dir, "arrival_events"), out)
+        _INGESTED[key] = out
+    return arrivals.read_events_table(spark, out)
 
 
 # ---------------------------------------------------------------- ingest and quality

@@ -58,7 +58,9 @@ def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False) -> Da
     With ``with_time_parts`` the seconds after midnight of both times are kept as
     ``scheduled_sec``/``actual_sec`` for callers that need them.
     """
-    rows = _conform_raw(raw)
+    # Repeated rows are rare, so a map-side combine would not shrink the data: shuffle
+    # by the whole row first and de-duplicate once, in parallel, after the exchange.
+    rows = _conform_raw(raw).repartition(*RAW_COLUMNS)
     parsed = rows.withColumn("_date", parse_service_date("service_date")).where(F.col("_date").isNotNull())
     distinct = parsed.dropDuplicates(list(RAW_COLUMNS))
     sched = clock_seconds("scheduled")
