@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from transitlens.config import HOLDOUT_YEARS, TRAIN_YEARS
 from transitlens.operators.series import (
-    D, DEFAULT_SPLIT_ROWS, EVENT_KEY, HALO, SERIES_KEYS, series_frame, series_order, series_positions,
+    D, DEFAULT_SPLIT_ROWS, EVENT_KEY, HALO, SERIES_KEYS, SERIES_ORDER, series_frame, series_order, series_positions,
 )
 
 KEY_COLS = list(EVENT_KEY)
+_TIES = [c for c in SERIES_ORDER if c not in EVENT_KEY]
+
+
+def _series_input(events: DataFrame, *extra: str) -> DataFrame:
+    """Key, order and date columns of model events plus the value columns a feature needs."""
+    cols = KEY_COLS + _TIES + ["service_date"] + [c for c in (D, *extra) if c not in KEY_COLS + _TIES]
+    return events.select(*cols)
 
 
 def _key_select(df: DataFrame, *extra: Column | str) -> DataFrame:
@@ -39,7 +46,7 @@ def is_training(years: Sequence[int] = TRAIN_YEARS) -> Column:
 
 def lag_features(events: DataFrame, max_lag: int = 5, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """lag_1..lag_k = delay of the k-th previous row of the series (0 when absent); two differences."""
-    frame, w = series_frame(events.select(*KEY_COLS, "service_date", D), back=max_lag, split_rows=split_rows)
+    frame, w = series_frame(_series_input(events), back=max_lag, split_rows=split_rows)
     lags = [F.coalesce(F.lag(D, k).over(w), F.lit(0.0)).alias(f"lag_{k}") for k in range(1, max_lag + 1)]
     out = _finish(frame, *lags)
     return out.withColumns({"diff_1": F.col("lag_1") - F.col("lag_2"), "diff_2": F.col("lag_1") - F.col("lag_3")})
@@ -48,7 +55,7 @@ def lag_features(events: DataFrame, max_lag: int = 5, split_rows: int = DEFAULT_
 def rolling_features(events: DataFrame, windows: Sequence[int] = (5, 10, 20),
                      split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Mean, sample std, min and max of the previous up to w delays (0 when empty; std 0 under two)."""
-    frame, w = series_frame(events.select(*KEY_COLS, "service_date", D), back=max(windows), split_rows=split_rows)
+    frame, w = series_frame(_series_input(events), back=max(windows), split_rows=split_rows)
     cols = []
     for n in windows:
         f = w.rowsBetween(-n, -1)
@@ -95,7 +102,7 @@ def shape_terms(x: Column, n: int = 10) -> dict[str, Column]:
 
 def shape_features(events: DataFrame, n: int = 10, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Shape of the previous ``n`` delays: skewness, kurtosis, slope and roughness (0 without a full window)."""
-    frame, w = series_frame(events.select(*KEY_COLS, "service_date", D), back=n, split_rows=split_rows)
+    frame, w = series_frame(_series_input(events), back=n, split_rows=split_rows)
     frame = frame.withColumn("_x", _window_values(w, n))
     full = F.size("_x") == n
     terms = shape_terms(F.col("_x"), n)
@@ -124,7 +131,7 @@ def spectral_terms(x: Column, n: int = 10, top: int = 3) -> list[Column]:
 
 def spectral_features(events: DataFrame, n: int = 10, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """The three strongest frequencies of the previous ``n`` delays (all 0 without a full window)."""
-    frame, w = series_frame(events.select(*KEY_COLS, "service_date", D), back=n, split_rows=split_rows)
+    frame, w = series_frame(_series_input(events), back=n, split_rows=split_rows)
     frame = frame.withColumn("_x", _window_values(w, n))
     full = F.size("_x") == n
     terms = spectral_terms(F.col("_x"), n)
@@ -183,7 +190,7 @@ def wavelet_features(events: DataFrame, n: int = 10, split_rows: int = DEFAULT_S
     All six are 0 without a full window. The transform is linear, so every
     coefficient is a fixed weighted sum of the window: plain column arithmetic.
     """
-    frame, w = series_frame(events.select(*KEY_COLS, "service_date", D), back=n, split_rows=split_rows)
+    frame, w = series_frame(_series_input(events), back=n, split_rows=split_rows)
     frame = frame.withColumn("_x", _window_values(w, n))
     full = F.size("_x") == n
     return _finish(frame, *[F.when(full, e).otherwise(0.0).alias(k) for k, e in wavelet_terms(F.col("_x"), n).items()])
@@ -192,7 +199,7 @@ def wavelet_features(events: DataFrame, n: int = 10, split_rows: int = DEFAULT_S
 def headway_history(events: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """(actual gap between the two previous buses) - (previous bus's scheduled headway), 0 if unknown."""
     frame, w = series_frame(
-        events.select(*KEY_COLS, "service_date", "actual_ts", "scheduled_headway"), back=2, split_rows=split_rows
+        _series_input(events), back=2, split_rows=split_rows
     )
     gap = F.timestamp_diff("SECOND", F.lag("actual_ts", 2).over(w), F.lag("actual_ts", 1).over(w)) / 60.0
     dev = gap - F.lag("scheduled_headway", 1).over(w)
@@ -205,7 +212,7 @@ def recent_delays(events: DataFrame, n: int = 12) -> DataFrame:
     The last-n filter on a row number is applied per task before the shuffle (a
     partial top-k), so a large series sends only n rows per task.
     """
-    desc = [F.col(c).desc_nulls_first() for c in ("scheduled_ts", "half_trip_id", "time_point_order")]
+    desc = [F.col(c).desc_nulls_first() for c in SERIES_ORDER]
     rn = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*desc))
     last = events.withColumn("_rn", rn).where(F.col("_rn") <= n)
     arr = last.groupBy(*SERIES_KEYS).agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col(D)))).alias("_a"))
@@ -218,7 +225,7 @@ def recent_delays(events: DataFrame, n: int = 12) -> DataFrame:
 def sequence_examples(events: DataFrame, seq: int = 24, horizon: int = 1,
                       split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Sliding (past ``seq``, next ``horizon``) windows per series, numbered and split 70/15/15 in order."""
-    pos = series_positions(events.select(*KEY_COLS, "service_date", D), split_rows=split_rows)
+    pos = series_positions(_series_input(events), split_rows=split_rows)
     frame, w = series_frame(pos, back=seq + horizon - 1, split_rows=split_rows)
     past = F.collect_list(D).over(w.rowsBetween(-(seq + horizon - 1), -horizon))
     future = F.collect_list(D).over(w.rowsBetween(-(horizon - 1), 0))
@@ -246,7 +253,7 @@ def trip_history(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS) ->
         *[F.col(c).asc_nulls_last() for c in ("scheduled_ts", "time_point_order", "stop_id")]
     )
     prev5 = w.rowsBetween(-5, -1)
-    ev = events.select(*KEY_COLS, "service_date", D).join(F.broadcast(g), how="left")
+    ev = _series_input(events).join(F.broadcast(g), how="left")
     gc = F.col("_g")
     return ev.select(
         *KEY_COLS,

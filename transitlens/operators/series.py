@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from transitlens.config import MODEL_DELAY_MAX, MODEL_DELAY_MIN
 
 SERIES_KEYS = ("route_id", "stop_id")
-SERIES_ORDER = ("scheduled_ts", "half_trip_id", "time_point_order")
+# Series order; the last three columns only break ties between rows sharing a key.
+SERIES_ORDER = ("scheduled_ts", "half_trip_id", "time_point_order", "actual_ts", "scheduled_headway", "headway")
 EVENT_KEY = ("route_id", "stop_id", "half_trip_id", "time_point_order", "scheduled_ts")
 D = "delay_minutes"
 DEFAULT_SPLIT_ROWS = 2_000_000

@@ -22,7 +22,8 @@ def load_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _KEYS = "route_id, stop_id, half_trip_id, time_point_order, scheduled_ts"
-_W = "PARTITION BY route_id, stop_id ORDER BY scheduled_ts, half_trip_id, time_point_order"
+_W = ("PARTITION BY route_id, stop_id ORDER BY scheduled_ts, half_trip_id, time_point_order, actual_ts NULLS LAST, "
+      "scheduled_headway NULLS LAST, headway NULLS LAST")
 
 
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +282,9 @@ def recent_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECENT_DELAYS_SQL = with_ctes(MODEL_EVENTS_CTES) + f""",
 r AS (SELECT route_id, stop_id, delay_minutes,
-        row_number() OVER (PARTITION BY route_id, stop_id ORDER BY scheduled_ts DESC, half_trip_id DESC,
-                           time_point_order DESC) AS rn,
+        row_number() OVER (PARTITION BY route_id, stop_id ORDER BY scheduled_ts DESC NULLS FIRST,
+          half_trip_id DESC NULLS FIRST, time_point_order DESC NULLS FIRST, actual_ts DESC NULLS FIRST,
+          scheduled_headway DESC NULLS FIRST, headway DESC NULLS FIRST) AS rn,
         count(*) OVER (PARTITION BY route_id, stop_id) AS n
       FROM model_events)
 SELECT route_id, stop_id, list(delay_minutes ORDER BY rn DESC) AS recent, CAST(max(n) AS BIGINT) AS row_count
