@@ -56,10 +56,10 @@ def match_batch(actuals: DataFrame, output_path: str, as_of_delay_hours: float =
         # This batch's forecasts, plus earlier ones of the recent past that may have
         # become due (their scheduled time passed) since they were stored.
         stored = spark.read.parquet(forecasts_path).where(F.col("batch_id") <= batch_id)
-        latest = stored.agg(F.max("observed_at").alias("_latest"))
-        as_of = F.col("_latest") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(as_of_delay_hours * 60)))
-        horizon = F.col("_latest") - F.make_dt_interval(F.lit(0), F.lit(int(lookback_hours)))
-        recent = stored.join(F.broadcast(latest), how="cross").where(
+        latest = F.lit(stored.agg(F.max("observed_at")).first()[0])
+        as_of = latest + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(as_of_delay_hours * 60)))
+        horizon = latest - F.make_dt_interval(F.lit(0), F.lit(int(lookback_hours)))
+        recent = stored.where(
             (F.col("batch_id") == batch_id) | (F.col("observed_at") >= horizon)
         ).drop("batch_id")
         found = match_actuals(recent, actuals, as_of=as_of, grace_minutes=grace_minutes)
