@@ -46,7 +46,9 @@ FAMILIES = {
 PROFILES = {
     # available for any request at serving time: calendar, position, headway and training statistics
     "stats_time": CALENDAR + CONTEXT + STATS,
-    # a compact core of calendar cycles, headway and the coarse statistics
+    # a compact core of calendar cycles, headway and the coarse statistics; the fine route-stop
+    # statistics are averages over few training rows that include the row itself, so trees fitted
+    # on them learn in-sample noise (the delay model's default profile)
     "v2_core": ["is_weekend", "is_rush", "hour_sin", "hour_cos", "weekday_sin", "weekday_cos", "month_sin",
                 "month_cos", "headway_filled", "is_outbound", "mean__route", "std__route", "mean__stop",
                 "std__stop", "mean__hour", "mean__route_hour"],
@@ -151,8 +153,8 @@ def model_pipeline(kind: str, features: Sequence[str], seed: int = 7) -> Pipelin
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     if kind == "gbt_absolute":
-        reg = GBTRegressor(labelCol="actual_delay", lossType="absolute", maxIter=20, maxDepth=5, stepSize=0.2,
-                           subsamplingRate=0.85, seed=seed)
+        reg = GBTRegressor(labelCol="actual_delay", lossType="absolute", maxIter=30, maxDepth=4, stepSize=0.1,
+                           minInstancesPerNode=50, subsamplingRate=0.85, seed=seed)
     elif kind == "gbt_squared":
         reg = GBTRegressor(labelCol="actual_delay", lossType="squared", maxIter=20, maxDepth=5, stepSize=0.2,
                            subsamplingRate=0.85, seed=seed)
