@@ -116,8 +116,11 @@ def ingest_arrival_events(raw: DataFrame, output_path: str) -> dict[str, int]:
     events = clean_arrival_events(observed)
     written = Observation("arrival_output")
     events = events.observe(written, F.count(F.lit(1)).alias("rows_written"))
+    # A rebalance by (year, month), not a plain repartition: AQE splits a month larger
+    # than the advisory partition size over several tasks and merges small months, so
+    # no month is written by one task and small data does not scatter into tiny files.
     (
-        events.repartition("year", "month")
+        events.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(output_path)
