@@ -142,7 +142,26 @@ def feature_table(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
     })
     feats = PROFILES["all"]
     return s.select(*KEY, "service_date", F.year("service_date").alias("year"), F.col(D).alias("actual_delay"),
-                    *[F.col(c).cast("double").alias(c) for c in feats])
+                    *[F.col(c).cast("double").alias(c) for c in feats], F.col("_g").alias("global_mean_delay"))
+
+
+def runtime_profile(table: DataFrame, profile: str = "full_history") -> DataFrame:
+    """Feature table as a live service would see it.
+
+    ``full_history`` changes nothing. ``online_safe`` assumes the trip's earlier
+    stops are not known at serving time: trip lags, trip mean and trip maximum take
+    the global training mean (the table's ``global_mean_delay``, else 0), trip
+    spread and the previous headway deviation become 0.
+    """
+    if profile == "full_history":
+        return table
+    if profile != "online_safe":
+        raise ValueError(f"unknown runtime profile {profile!r}")
+    g = F.col("global_mean_delay") if "global_mean_delay" in table.columns else F.lit(0.0)
+    return table.withColumns({
+        **{c: g for c in ("trip_lag_1", "trip_lag_2", "trip_lag_3", "trip_mean_5", "trip_max_5")},
+        "trip_std_5": F.lit(0.0), "prev_headway_dev": F.lit(0.0),
+    })
 
 
 def model_pipeline(kind: str, features: Sequence[str], seed: int = 7) -> Pipeline:
