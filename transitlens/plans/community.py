@@ -6,6 +6,8 @@ constants restate the results in DuckDB SQL over views named like the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import equity, geo
@@ -18,7 +20,7 @@ from transitlens.session import work_path
 from transitlens.sources import census as census_src
 from transitlens.sources import dimensions
 from transitlens.sources import ridership as rid_src
-from transitlens.tables import read_table
+from transitlens.tables import read_table, table_path
 
 
 def load_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +32,33 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "neighborhood_zones"))
 
 
+_ZONED: dict = {}
+
+
+def _stamp(path: str) -> tuple:
+    st = os.stat(path) if os.path.exists(path) else None
+    return os.path.abspath(path), st and st.st_mtime_ns, st and st.st_size
+
+
 def load_stop_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    stops = dimensions.clean_stops(read_table(spark, data_dir, "transit_stops"))
-    return geo.stop_zones(stops, read_table(spark, data_dir, "neighborhood_zones"))
+    """Each city stop's neighbourhood, assigned once per session.
+
+    The assignment (a grid-cell range join for boxes and nearest-centre probes) feeds
+    the zone, route-demographic, correlation and cohort jobs, several of which use it
+    in more than one branch. The first call writes it as Parquet to a fresh folder
+    under the shared checkpoint folder; later calls read that table, so branches share
+    it and lineage stays short. Changed stop or zone tables are assigned again.
+    """
+    key = (spark.sparkContext.applicationId,) + tuple(
+        _stamp(table_path(data_dir, name)) for name in ("transit_stops", "neighborhood_zones")
+    )
+    out = _ZONED.get(key)
+    if out is None:
+        stops = dimensions.clean_stops(read_table(spark, data_dir, "transit_stops"))
+        out = work_path(spark, "stop_zones")
+        geo.stop_zones(stops, read_table(spark, data_dir, "neighborhood_zones")).write.parquet(out)
+        _ZONED[key] = out
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- ingest
