@@ -37,3 +37,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit integers (the splitmix finaliser)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values (64-bit, one for each byte) of every span; equal spans hash alike anywhere.
+
+    Prefix sums of value * base^place make a span a difference, which is moved back to place 0.
+    """
+    sums = np.append(np.uint64(0), np.cumsum(values * _powers(_BASE, len(values))[:-1]))
+    back = _powers(pow(_BASE, -1, 1 << 64), len(values))
+    return mix((sums[stops] - sums[starts]) * back[starts])

@@ -1,21 +1,23 @@
-"""Batch encoding with a word-splitting BPE tokenizer, each distinct word encoded once.
+"""Batch encoding that hands each distinct chunk of text to the tokenizer once.
 
-Texts repeat their words, and the tokenizer never merges across white space or
-from a letter into the punctuation after it. A batch is therefore cut there, the
+Texts repeat their words, and a tokenizer never merges across certain places, such as
+from a letter into the white space after it. A batch is therefore cut there, the
 distinct chunks are encoded, and the ids of every text are put together from them.
-The result equals encoding the whole text.
+The result equals encoding the whole text. Chunks are told apart by 64-bit hashes; the
+chance that any two of a worker's million share one is below one in ten million.
 """
 
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from transitlens.llm.buffers import ranges, text_bytes
+from transitlens.llm.buffers import mix, ranges, span_hashes, text_bytes
 
 # Distinct chunks whose ids a worker remembers; beyond it the memory starts anew.
 MAX_REMEMBERED = 1_000_000
@@ -25,44 +27,95 @@ _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
 _LETTER = _UPPER | ((_BYTE >= 97) & (_BYTE <= 122))
 _PUNCTUATION = (_BYTE > 32) & (_BYTE < 127) & ~_LETTER & ~((_BYTE >= 48) & (_BYTE <= 57))
-# Lower case and plain spaces, as the tokenizer's own normaliser makes them.
-_PLAIN = np.where(_SPACE, 32, np.where(_UPPER, _BYTE + 32, _BYTE)).astype(np.uint8)
+# A random value for each byte: none for space, one for both cases of a letter.
+_VALUE = np.where(_SPACE, np.uint64(0), mix(np.where(_UPPER, _BYTE + 32, _BYTE).astype(np.uint64) + np.uint64(1)))
+# Places of the table that finds most chunks at once; the others are searched for.
+_QUICK_BITS = 21
 
 
-class WordEncoder:
-    """Encodes Arrow string arrays with a lower-casing, space-dropping BPE tokenizer file."""
+class ChunkEncoder:
+    """Encodes Arrow string arrays chunk by chunk.
+
+    ``values`` has a 64-bit value for each byte, 0 for bytes that make no difference. Subclasses say
+    where chunks may begin.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, values: np.ndarray):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer, self.values = tokenizer, values
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # of known chunks, sorted
+        self.entries = np.zeros(0, np.int64)  # and where each has its ids
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.quick_hashes = np.zeros(1 << _QUICK_BITS, np.uint64)
+        self.quick_entries = np.full(1 << _QUICK_BITS, -1, np.int32)
+
+    def encode_bytes(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end (uint32), and the offsets where each text's ids begin and end."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        starts = self._chunk_starts(data, ends)
+        entries = self._look_up(data, starts, np.append(starts[1:], len(data)))
+        counts = self.lengths[entries]
+        before = np.append(0, np.cumsum(counts))
+        return self.ids[ranges(self.starts[entries], counts)], before[np.searchsorted(starts, ends)]
+
+    def _chunk_starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The entry of every chunk; new chunks are encoded."""
+        if len(self.hashes) > MAX_REMEMBERED:
+            self._forget()
+        hashes = span_hashes(self.values[data], starts, stops)
+        quick = (hashes >> np.uint64(64 - _QUICK_BITS)).astype(np.int64)
+        entries = np.where(self.quick_hashes[quick] == hashes, self.quick_entries[quick], -1)
+        missed = np.flatnonzero(entries < 0)
+        if len(missed):
+            distinct, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            at = np.searchsorted(self.hashes, distinct)
+            known = np.append(self.hashes, np.uint64(0))[at] == distinct
+            known &= at < len(self.hashes)
+            new = missed[first[~known]]
+            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[new], stops[new])]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            added = len(self.starts) + np.arange(len(new))
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.append(self.lengths, lengths)
+            self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())))
+            self.entries = np.insert(self.entries, at[~known], added)
+            self.hashes = np.insert(self.hashes, at[~known], distinct[~known])
+            distinct_entries = self.entries[np.searchsorted(self.hashes, distinct)]
+            place = (distinct >> np.uint64(64 - _QUICK_BITS)).astype(np.int64)
+            free = self.quick_entries[place] < 0
+            self.quick_hashes[place[free]] = distinct[free]
+            self.quick_entries[place[free]] = distinct_entries[free]
+            entries[missed] = distinct_entries[which]
+        return entries
+
+
+class WordEncoder(ChunkEncoder):
+    """Encodes with a tokenizer file of the kind that lowers case, drops spaces and marks word ends."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        super().__init__(Tokenizer.from_file(path), _VALUE)
         with open(path, encoding="utf-8") as f:
             # Texts with these go to the tokenizer whole: it looks for its added tokens before it
             # splits, and the lower case of a capital sigma depends on its neighbours.
             self.whole = [t["content"] for t in json.load(f)["added_tokens"]] + ["Σ"]
-        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end (uint32), and the offsets where each text's ids begin and end."""
+        """Ids of all texts end to end, and each text's offsets. Null is empty."""
         texts = texts.fill_null("")
         alone = np.zeros(len(texts), bool)
         for mark in self.whole:
             alone |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False).astype(bool)
-        if alone.any():
-            return self._encode_mixed(texts, alone)
-        data, ends = text_bytes(texts)
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        starts = self._chunk_starts(data, ends)
-        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-        chunks = pa.StringArray.from_buffers(len(starts), bounds, pa.py_buffer(_PLAIN[data])).dictionary_encode()
-        ids, lengths = self._look_up(chunks.dictionary.to_pylist())
-        codes = chunks.indices.to_numpy()
-        counts = lengths[codes]
-        flat = ids[ranges((np.cumsum(lengths) - lengths)[codes], counts)]
-        before = np.append(0, np.cumsum(counts))
-        return flat, before[np.searchsorted(starts, ends)]
+        return self._encode_mixed(texts, alone) if alone.any() else self.encode_bytes(*text_bytes(texts))
 
-    @staticmethod
-    def _chunk_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _chunk_starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         space = _SPACE[data]
         latin = np.zeros(len(data), bool)  # the second byte of an accented letter of western Europe
         latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
@@ -71,18 +124,8 @@ class WordEncoder:
         starts[ends[:-1]] = True
         return np.flatnonzero(starts[:-1])
 
-    def _look_up(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > MAX_REMEMBERED:
-            self.known = {}
-        new = [c for c in chunks if c not in self.known]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, np.uint32).tobytes()
-        parts = [self.known[c] for c in chunks]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        return np.frombuffer(b"".join(parts), np.uint32), lengths
-
     def _encode_mixed(self, texts: pa.Array, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        flat, ends = self.encode(texts.filter(pa.array(~alone)))
+        flat, ends = self.encode_bytes(*text_bytes(texts.filter(pa.array(~alone))))
         parts, rest = [], iter(range(len(ends) - 1))
         for text, whole in zip(texts, alone):
             if whole:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
-from transitlens.llm.buffers import ranges, slices
+from transitlens.llm.buffers import mix, ranges, slices
 from transitlens.llm.components import connected_components
-from transitlens.llm.shingles import mix, shingle_sets
+from transitlens.llm.shingles import shingle_sets
 from transitlens.llm.storage import written
 from transitlens.tables import read_table
 

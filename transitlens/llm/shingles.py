@@ -11,29 +11,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from transitlens.llm.buffers import text_bytes
+from transitlens.llm.buffers import mix, span_hashes, text_bytes
 
 SHINGLE_WORDS = 5
 
 _BYTE = np.arange(256)
 _CAPITAL = (_BYTE >= 65) & (_BYTE <= 90)
 _WORD = _CAPITAL | ((_BYTE >= 97) & (_BYTE <= 122)) | ((_BYTE >= 48) & (_BYTE <= 57)) | (_BYTE >= 128)
-_BASE = 0x9E3779B97F4A7C15
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit integers (the splitmix finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 # A random value for each byte, the same for both cases of a letter.
-_VALUE = mix(np.where(_CAPITAL, _BYTE + 32, _BYTE).astype(np.uint64) + np.uint64(_BASE))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
+_VALUE = mix(np.where(_CAPITAL, _BYTE + 32, _BYTE).astype(np.uint64) + _STEP)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,10 +37,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stops = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    # Prefix sums of value * base^place; a word is a difference, moved back to place 0.
-    sums = np.append(np.uint64(0), np.cumsum(_VALUE[data] * _powers(_BASE, len(data))[:-1]))
-    back = _powers(pow(_BASE, -1, 1 << 64), len(data))
-    return mix((sums[stops] - sums[starts]) * back[starts]), np.searchsorted(starts, ends)
+    return span_hashes(_VALUE[data], starts, stops), np.searchsorted(starts, ends)
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +56,10 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarra
     for k in range(words):
         word = padded[first + k]
         word[first + k >= ends[owner + 1]] = 0
-        joined = mix(joined + word + np.uint64(_BASE))
+        joined = mix(joined + word + _STEP)
     order = np.lexsort((joined, owner))
     joined = joined[order]
     new = np.append(True, (joined[1:] != joined[:-1]) | (owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, bool)
     place = np.arange(len(owner))
     nth = place - np.maximum.accumulate(np.where(new, place, 0))
-    return mix(joined + nth.astype(np.uint64) * np.uint64(_BASE)), np.append(0, np.cumsum(made))
+    return mix(joined + nth.astype(np.uint64) * _STEP), np.append(0, np.cumsum(made))
