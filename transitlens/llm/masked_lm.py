@@ -59,30 +59,36 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate([self.inputs.ravel(), self.outputs.ravel()])
 
-    def log_probabilities(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probability of every class, for the classes ``around`` each place."""
-        hidden = self.inputs[0][around[:, 0]]
-        for k in range(1, 2 * SIDE):
-            hidden += self.inputs[k][around[:, k]]
+    def scores(self, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden layer and unnormalised scores of all classes, for the classes at each of the places around."""
+        hidden = self.inputs[0][around[0]]
+        for weights, classes in zip(self.inputs[1:], around[1:]):
+            hidden += weights[classes]
         np.tanh(hidden, out=hidden)
-        scores = hidden @ self.outputs[:-1] + self.outputs[-1]
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
-
-    def learn(self, around: np.ndarray, truth: np.ndarray, rate: float) -> None:
+        found = hidden @ self.outputs[:-1]
+        found += self.outputs[-1]
+        if np.abs(self.outputs).sum(axis=0).max() > 80:  # else no exponential can overflow
+            found -= found.max(axis=1, keepdims=True)
+        return hidden, found
+
+    def log_probability(self, around: list[np.ndarray], truth: np.ndarray) -> np.ndarray:
+        _, found = self.scores(around)
+        true = found[np.arange(len(truth)), truth]
+        return true - np.log(np.exp(found, out=found).sum(axis=1))
+
+    def learn(self, around: list[np.ndarray], truth: np.ndarray, rate: float) -> None:
         """One gradient step towards the true classes."""
-        hidden, scores = self.log_probabilities(around)
-        error = -np.exp(scores)
-        error[np.arange(len(truth)), truth] += 1
-        error *= rate / len(truth)
+        hidden, error = self.scores(around)
+        np.exp(error, out=error)
+        error *= -rate / len(truth) / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(truth)), truth] += rate / len(truth)
         back = error @ self.outputs[:-1].T * (1 - hidden**2)
         self.outputs[:-1] += hidden.T @ error
         self.outputs[-1] += error.sum(axis=0)
-        for k in range(2 * SIDE):
-            seen = np.zeros((len(truth), CLASSES + 1), np.float32)
-            seen[np.arange(len(truth)), around[:, k]] = 1
-            self.inputs[k] += seen.T @ back
+        for weights, classes in zip(self.inputs, around):
+            order = np.argsort(classes.astype(np.uint8), kind="stable")
+            seen, first = np.unique(classes[order], return_index=True)
+            weights[seen] += np.add.reduceat(back[order], first)
 
 
 @dataclass
@@ -140,7 +146,7 @@ def _windows(classes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return padded, place
 
 
-_AROUND = np.array([k for k in range(-SIDE, SIDE + 1) if k])
+_AROUND = [k for k in range(-SIDE, SIDE + 1) if k]
 
 
 def train(tokens: DataFrame, classes: TokenClasses, rounds: int = ROUNDS) -> Network:
@@ -160,7 +166,7 @@ def train(tokens: DataFrame, classes: TokenClasses, rounds: int = ROUNDS) -> Net
                 place = np.random.default_rng(turn).permutation(place[nth % MASK_EVERY == turn % MASK_EVERY])
                 for a in range(0, len(place), _STEP):
                     at = place[a:a + _STEP]
-                    own.learn(padded[at[:, None] + _AROUND], padded[at], rate=1.0 * len(at) / _STEP)
+                    own.learn([padded[at + k] for k in _AROUND], padded[at], rate=1.0 * len(at) / _STEP)
                 seen += len(place)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [float(seen)], "weights": [own.flat().tobytes()]})
@@ -214,8 +220,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             each = classes.log_share[ids]
             for a in range(0, len(place), _STEP):
                 at = place[a:a + _STEP]
-                _, found = network.log_probabilities(padded[at[:, None] + _AROUND])
-                each[a:a + _STEP] += found[np.arange(len(at)), padded[at]]
+                each[a:a + _STEP] += network.log_probability([padded[at + k] for k in _AROUND], padded[at])
             sums = np.append(0, np.cumsum(each))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_tokens": pa.array(np.diff(ends)), "log_likelihood": pa.array(sums[ends[1:]] - sums[ends[:-1]]),
