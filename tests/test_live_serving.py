@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from transitlens.functions.timefmt import local_wall_clock
 from transitlens.plans import serving, streams
@@ -81,20 +82,32 @@ def test_stream_history_features_replay(spark, small_dir):
 def test_stream_scoring_replay(spark, small_dir):
     out = streams.stream_scoring(spark, small_dir).toPandas()
     intercept, weights, fill = streams.lag_model(load_model_events(spark, small_dir))
+    came = load_model_events(spark, small_dir).selectExpr(
+        "half_trip_id AS trip_id", "stop_id", "service_date", "actual_ts", "time_point_order").toPandas()
+    came = came.sort_values("time_point_order").drop_duplicates(["trip_id", "stop_id", "service_date"])
     f = load_forecasts(spark, small_dir).where("scheduled_time IS NOT NULL").select(
-        "route_id", "stop_id", "observed_at", "prediction_id", "prediction_rank").toPandas()
+        "route_id", "stop_id", "observed_at", "prediction_id", "prediction_rank", "trip_id",
+        F.to_date(local_wall_clock("scheduled_time")).alias("service_date"),
+        local_wall_clock("observed_at").alias("poll_ts")).toPandas()
+    f = f.merge(came.drop(columns="time_point_order"), on=["trip_id", "stop_id", "service_date"], how="left").drop(columns="trip_id")
     assert len(out) == len(f)
     merged = f.merge(out, on=["route_id", "stop_id", "observed_at", "prediction_id"])
     for _, g in merged.sort_values(["observed_at", "prediction_rank", "prediction_id"]).groupby(
             ["route_id", "stop_id"]):
-        values = []
+        values, later = [], {}
         for rec in g.itertuples(index=False):
+            for due in sorted(t for t in later if t < rec.poll_ts):
+                values.append(later.pop(due))
+            values = values[-32:]
             lags = [values[-k] if len(values) >= k else fill for k in range(1, len(weights) + 1)]
             pred = intercept + float(np.dot(weights, lags))
             assert math.isclose(rec.prediction, pred, rel_tol=1e-9, abs_tol=1e-9)
             observed = rec.actual_delay is not None and not pd.isna(rec.actual_delay)
             assert rec.state_update == ("observation" if observed else "prediction")
-            values = (values + [rec.actual_delay if observed else pred])[-32:]
+            if not observed:
+                values.append(pred)
+            elif rec.actual_ts >= rec.poll_ts:
+                later[rec.actual_ts] = rec.actual_delay
 
 
 @pytest.mark.parametrize("name", ["score_requests", "history_fallback", "live_gap"])

@@ -272,9 +272,13 @@ def delay_histogram(events: DataFrame, bins: int = 30, targets: Sequence[str] =
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.col("nb"))
     binned = ev.join(F.broadcast(ranges), "cohort").select(
         "cohort",
-        F.when(F.col("w") > 0, F.least(F.floor((F.col(D) - F.col("lo")) / F.col("w")), F.col("nb") - 1))
-        .otherwise(F.lit(0)).cast("int").alias("bin"),
+        F.when(F.col("w") > 0, F.floor((F.col(D) - F.col("lo")) / F.col("w"))).otherwise(F.lit(0)).alias("near"),
+        D, "lo", "w", "nb",
     )
+    # The division may land one bin off at an edge; the edges themselves decide.
+    right = (F.col("near") - (F.col(D) < F.col("lo") + F.col("near") * F.col("w")).cast("int")
+             + (F.col(D) >= F.col("lo") + (F.col("near") + 1) * F.col("w")).cast("int"))
+    binned = binned.select("cohort", F.least(right, F.col("nb") - 1).cast("int").alias("bin"))
     counts = binned.groupBy("cohort", "bin").agg(F.count(F.lit(1)).alias("event_count"))
     grid = ranges.select("cohort", "lo", "w", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
     return grid.join(counts, ["cohort", "bin"], "left").select(

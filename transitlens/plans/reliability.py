@@ -286,7 +286,7 @@ co AS (SELECT 'all' AS cohort, d FROM v UNION ALL SELECT CASE WHEN t THEN 'targe
 DELAY_HISTOGRAM_SQL = _COHORTS_SQL + """,
 r AS (SELECT cohort, min(d) AS lo, max(d) AS hi, CASE WHEN max(d) > min(d) THEN 30 ELSE 1 END AS nb FROM co GROUP BY cohort),
 r2 AS (SELECT *, (hi - lo) / nb AS w FROM r),
-b AS (SELECT co.cohort, CAST(CASE WHEN w > 0 THEN least(floor((d - lo) / w), nb - 1) ELSE 0 END AS INTEGER) AS bin
+b AS (SELECT co.cohort, CAST(coalesce((SELECT max(i) FROM range(0, nb) g(i) WHERE lo + i * w <= d), 0) AS INTEGER) AS bin
       FROM co JOIN r2 ON co.cohort = r2.cohort),
 cnt AS (SELECT cohort, bin, count(*) AS n FROM b GROUP BY cohort, bin),
 grid AS (SELECT cohort, lo, w, CAST(unnest(range(0, nb)) AS INTEGER) AS bin FROM r2)

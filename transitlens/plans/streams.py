@@ -22,19 +22,20 @@ from transitlens.operators import features as feat
 from transitlens.operators.series import D, HALO, SERIES_KEYS, series_frame
 from transitlens.plans.features import load_model_events
 from transitlens.session import work_path
-from transitlens.sources.live import POLL_IDENTITY, flatten_predictions, service_day
+from transitlens.sources.live import service_day
 from transitlens.streaming import state as st
-from transitlens.streaming.sources import landed_parquet_stream
+from transitlens.streaming.snapshots import run_snapshot_log, stream_snapshot_log
 from transitlens.tables import read_table, table_path
 
 TIMELINE = "kind string, route_id string, stop_id string, observed_at timestamp, prediction_id string, " \
            "trip_id string, event_ts timestamp_ntz, delay double"
 
 
-def _forecast_stream(spark: SparkSession, data_dir: str, lateness: str = "12 hours") -> DataFrame:
-    polls = landed_parquet_stream(spark, table_path(data_dir, "live_feed"))
-    unique = polls.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(list(POLL_IDENTITY))
-    return flatten_predictions(unique).withColumn("route_id", normalize_route_id("route_id"))
+def _forecast_stream(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The forecasts of the snapshot log as a stream; the log keeps each poll once, whenever it lands."""
+    log = os.path.join(out, "snapshots")
+    run_snapshot_log(spark, table_path(data_dir, "live_feed"), log, os.path.join(out, "snapshots-checkpoint"))
+    return stream_snapshot_log(spark, log).withColumn("route_id", normalize_route_id("route_id"))
 
 
 def _run(query_df: DataFrame, out: str) -> DataFrame:
@@ -80,7 +81,7 @@ def stream_history_features(spark: SparkSession, data_dir: str, depth: int = st.
     landed = os.path.join(out, "arrivals")
     arrivals.write.mode("overwrite").parquet(landed)
     arrival_stream = spark.readStream.schema(TIMELINE).parquet(landed)
-    forecasts = _forecast_stream(spark, data_dir).select(
+    forecasts = _forecast_stream(spark, data_dir, out).select(
         F.lit("forecast").alias("kind"), "route_id", "stop_id", "observed_at", "prediction_id", "trip_id",
         local_wall_clock("observed_at").alias("event_ts"), F.lit(None).cast("double").alias("delay"))
     timeline = forecasts.unionByName(arrival_stream)
@@ -108,17 +109,19 @@ def stream_scoring(spark: SparkSession, data_dir: str, depth: int = st.DEPTH) ->
 
     Each forecast is scored by a linear model of the last five values in state;
     the state then takes the forecast's recorded delay (matched on trip, stop and
-    local service day of the scheduled time) when there is one, else the
-    prediction. A stream-static left join attaches the recorded delays.
+    local service day of the scheduled time) once the bus has come, or the prediction
+    if none is recorded. A stream-static left join attaches the recorded delays.
     """
     out = work_path(spark, "stream_scoring")
     events = load_model_events(spark, data_dir)
     intercept, weights, fill = lag_model(events)
     actuals = events.groupBy(F.col("half_trip_id").alias("trip_id"), "stop_id",
                              F.col("service_date").alias("_day")).agg(
-        F.min_by(D, "time_point_order").alias("actual_delay"))
-    forecasts = _forecast_stream(spark, data_dir).where(F.col("scheduled_time").isNotNull()).withColumn(
+        F.min_by(F.struct(D, "actual_ts"), "time_point_order").alias("_actual"))
+    forecasts = _forecast_stream(spark, data_dir, out).where(F.col("scheduled_time").isNotNull()).withColumn(
         "_day", F.to_date(local_wall_clock("scheduled_time")))
     rows = forecasts.join(actuals, ["trip_id", "stop_id", "_day"], "left").select(
-        "route_id", "stop_id", "observed_at", "prediction_id", "trip_id", "prediction_rank", "actual_delay")
+        "route_id", "stop_id", "observed_at", "prediction_id", "trip_id", "prediction_rank",
+        F.col(f"_actual.{D}").alias("actual_delay"), F.col("_actual.actual_ts").alias("actual_ts"),
+        local_wall_clock("observed_at").alias("poll_ts"))
     return _run(st.scoring_stream(rows, intercept, weights, fill, depth), out)

@@ -42,5 +42,5 @@ def clean_ridership(raw: DataFrame) -> DataFrame:
 
 
 def ingest_ridership(raw: DataFrame, output_path: str) -> None:
-    """Write cleaned ridership as Parquet partitioned by year, replacing earlier output."""
-    clean_ridership(raw).repartition("year").write.mode("overwrite").partitionBy("year").parquet(output_path)
+    """Write cleaned ridership as Parquet partitioned by year, replacing earlier output. Large years are split over tasks."""
+    clean_ridership(raw).hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(output_path)

@@ -1,9 +1,9 @@
 """Continuous matching of live forecasts to recorded arrivals.
 
-Each micro-batch of landed polls is flattened and kept in a forecast store; then
-every stored forecast of the recent past whose scheduled time has passed is
-matched to the recorded actuals, and only matches not written before are
-appended. Every write of batch ``n`` goes to its own ``batch_id=n`` folder in
+Each micro-batch of landed polls is flattened and joined by the forecasts that earlier
+batches left waiting. Those whose scheduled time has passed are matched to the actuals
+recorded by now, and the matches are appended; the rest waits for the next batch, for as
+long as its actuals take to arrive. Every write of batch ``n`` goes to its own ``batch_id=n`` folder in
 overwrite mode, so a batch re-run after a failure replaces its own output instead
 of adding to it; the anti-join against earlier batches makes each match appear
 once. Per-batch counts of polls, captured forecasts and matches are written next
@@ -13,13 +13,14 @@ to the matches.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators.live import match_actuals
 from transitlens.sources.live import distinct_polls, flatten_predictions
-from transitlens.streaming.sources import landed_parquet_stream
+from transitlens.streaming.sources import earlier_batches, landed_parquet_stream
 
 MATCH_COLUMNS = (
     "observed_at", "trip_id", "stop_id", "route_id", "scheduled_time", "predicted_time", "actual_ts",
@@ -28,58 +29,45 @@ MATCH_COLUMNS = (
 MATCH_KEY = ["observed_at", "trip_id", "stop_id"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def match_batch(actuals: Callable[[], DataFrame], output_path: str, as_of_delay_hours: float = 1.0,
+                grace_minutes: int = 15):
+    """The foreachBatch function of the matching stream.
 
-
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def match_batch(actuals: DataFrame, output_path: str, as_of_delay_hours: float = 1.0,
-                lookback_hours: float = 48.0, grace_minutes: int = 15):
-    """The foreachBatch function of the matching stream."""
-    forecasts_path = os.path.join(output_path, "forecasts")
-    matches_path = os.path.join(output_path, "matches")
-    metrics_path = os.path.join(output_path, "metrics")
+    ``actuals`` is called in every batch, so that arrivals recorded since the last one count.
+    """
+    paths = {name: os.path.join(output_path, name) for name in ("waiting", "matches", "metrics")}
 
     def run(polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
+        own = {name: os.path.join(path, f"batch_id={batch_id}") for name, path in paths.items()}
         unique = distinct_polls(polls)
-        forecasts = flatten_predictions(unique)
-        forecasts.write.mode("overwrite").parquet(os.path.join(forecasts_path, f"batch_id={batch_id}"))
-        # This batch's forecasts, plus earlier ones of the recent past that may have
-        # become due (their scheduled time passed) since they were stored.
-        stored = spark.read.parquet(forecasts_path).where(F.col("batch_id") <= batch_id)
-        latest = F.lit(stored.agg(F.max("observed_at")).first()[0])
-        as_of = latest + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(as_of_delay_hours * 60)))
-        horizon = latest - F.make_dt_interval(F.lit(0), F.lit(int(lookback_hours)))
-        recent = stored.where(
-            (F.col("batch_id") == batch_id) | (F.col("observed_at") >= horizon)
-        ).drop("batch_id")
-        found = match_actuals(recent, actuals, as_of=as_of, grace_minutes=grace_minutes)
-        earlier = _earlier(spark, matches_path, batch_id)
-        if earlier is not None:
-            found = found.join(earlier.select(*MATCH_KEY), MATCH_KEY, "left_anti")
-        found = found.select(*MATCH_COLUMNS)
-        found.write.mode("overwrite").parquet(os.path.join(matches_path, f"batch_id={batch_id}"))
-        written = spark.read.parquet(os.path.join(matches_path, f"batch_id={batch_id}")).count()
+        captured = flatten_predictions(unique)
+        waiting = earlier_batches(spark, paths["waiting"], batch_id)
+        matched = earlier_batches(spark, paths["matches"], batch_id)
+        metrics = earlier_batches(spark, paths["metrics"], batch_id)
+        forecasts = captured
+        if waiting is not None:
+            forecasts = captured.unionByName(waiting.where(F.col("batch_id") == batch_id - 1).drop("batch_id")).distinct()
+        if matched is not None:
+            forecasts = forecasts.join(matched.select(*MATCH_KEY), MATCH_KEY, "left_anti")
+        latest = captured.agg(F.max("observed_at")).first()[0]
+        if metrics is not None:
+            latest = max(filter(None, [latest, metrics.agg(F.max("latest_poll")).first()[0]]), default=None)
+        as_of = F.lit(latest).cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(as_of_delay_hours * 60)))
+        found = match_actuals(forecasts, actuals(), as_of=as_of, grace_minutes=grace_minutes).select(*MATCH_COLUMNS)
+        found.write.mode("overwrite").parquet(own["matches"])
+        found = spark.read.schema(found.schema).parquet(own["matches"])
+        forecasts.join(found.select(*MATCH_KEY), MATCH_KEY, "left_anti").write.mode("overwrite").parquet(own["waiting"])
         counts = spark.createDataFrame(
-            [(batch_id, unique.count(), spark.read.parquet(os.path.join(forecasts_path, f"batch_id={batch_id}"))
-              .count(), written)],
-            "batch_id long, polls long, captured_forecasts long, matches long",
+            [(batch_id, unique.count(), captured.count(), found.count(), latest)],
+            "run long, polls long, captured_forecasts long, matches long, latest_poll timestamp",
         )
-        counts.write.mode("overwrite").parquet(os.path.join(metrics_path, f"batch_id={batch_id}"))
+        counts.write.mode("overwrite").parquet(own["metrics"])
 
     return run
 
 
-def run_match_stream(spark: SparkSession, feed_path: str, actuals: DataFrame, output_path: str,
+def run_match_stream(spark: SparkSession, feed_path: str, actuals: Callable[[], DataFrame], output_path: str,
                      checkpoint_path: str, available_now: bool = True, processing_time: str = "5 minutes",
                      max_files_per_trigger: int | None = None, **kwargs):
     """Start (and with ``available_now`` run to completion) the matching stream."""

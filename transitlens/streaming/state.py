@@ -32,7 +32,7 @@ SCORING_OUTPUT = (
     "route_id string, stop_id string, observed_at timestamp, prediction_id string, trip_id string, "
     "history_count int, prediction double, actual_delay double, state_update string"
 )
-SCORING_STATE = "delays array<double>"
+SCORING_STATE = "delays array<double>, due array<long>, waiting array<double>"
 
 
 def history_figures(recent: Sequence[float], lags: int = 5, windows: Sequence[int] = (5, 10, 32)) -> dict:
@@ -114,32 +114,40 @@ def scoring_state_function(intercept: float, weights: Sequence[float], fill: flo
     """The state function of the scoring stream.
 
     For each forecast, in poll order then rank: the prediction is a linear model
-    of the last five values in state (missing lags take ``fill``); then the state
-    takes the forecast's recorded delay when there is one (``observation``), else
-    the prediction itself (``prediction``), and keeps the last ``depth`` values.
+    of the last five values in state (missing lags take ``fill``). A recorded delay
+    (``observation``) waits until a poll is taken after the bus came (``actual_ts`` before
+    ``poll_ts``) and only then enters the state, once however many polls forecast it; a poll
+    after the bus came teaches nothing new. Without a recorded delay the prediction enters at once. The last ``depth`` values are kept.
     """
     w = np.asarray(list(weights), dtype=float)
     cols = ["route_id", "stop_id", "observed_at", "prediction_id", "trip_id", "history_count", "prediction",
             "actual_delay", "state_update"]
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        values = list(state.get[0]) if state.exists else []
+        values, waiting = [], {}
+        if state.exists:
+            values, waiting = list(state.get[0]), dict(zip(state.get[1], state.get[2]))
         new = pd.concat(list(batches), ignore_index=True).sort_values(
             ["observed_at", "prediction_rank", "prediction_id"], kind="stable")
+        polled, came = _micros(new["poll_ts"]), _micros(new["actual_ts"])
         rows = []
-        for rec in new.itertuples(index=False):
+        for i, rec in enumerate(new.itertuples(index=False)):
+            for due in sorted(t for t in waiting if t < polled[i]):
+                values.append(waiting.pop(due))
+            values = values[-depth:]
             lags = [values[-k] if len(values) >= k else fill for k in range(1, len(w) + 1)]
             pred = float(intercept + float(np.dot(w, lags)))
-            actual = rec.actual_delay
-            observed = actual is not None and not (isinstance(actual, float) and math.isnan(actual))
+            observed = not pd.isna(rec.actual_delay)
             rows.append({"route_id": key[0], "stop_id": key[1], "observed_at": rec.observed_at,
                          "prediction_id": rec.prediction_id, "trip_id": rec.trip_id,
-                         "history_count": min(len(values), depth), "prediction": pred,
-                         "actual_delay": float(actual) if observed else None,
+                         "history_count": len(values), "prediction": pred,
+                         "actual_delay": float(rec.actual_delay) if observed else None,
                          "state_update": "observation" if observed else "prediction"})
-            values.append(float(actual) if observed else pred)
-            values = values[-depth:]
-        state.update((values,))
+            if not observed:
+                values.append(pred)
+            elif came[i] >= polled[i]:
+                waiting[int(came[i])] = float(rec.actual_delay)
+        state.update((values[-depth:], list(waiting), list(waiting.values())))
         if rows:
             yield pd.DataFrame(rows, columns=cols)
 
