@@ -61,9 +61,9 @@ class Network:
 
     def scores(self, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Hidden layer and unnormalised scores of all classes, for the classes at each of the places around."""
-        hidden = self.inputs[0][around[0]]
+        hidden = np.take(self.inputs[0], around[0], axis=0)
         for weights, classes in zip(self.inputs[1:], around[1:]):
-            hidden += weights[classes]
+            hidden += np.take(weights, classes, axis=0)
         np.tanh(hidden, out=hidden)
         found = hidden @ self.outputs[:-1]
         found += self.outputs[-1]
