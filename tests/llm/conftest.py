@@ -1,0 +1,8 @@
+"""Paths for the tests of the llm package; the session comes from the tests above."""
+
+from __future__ import annotations
+
+import os
+import sys
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
