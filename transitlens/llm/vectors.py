@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType
@@ -38,15 +38,20 @@ FANOUT_BITS = 3  # parts of an interval
 _GROUP = ["label", "size"]
 
 
-def unit_vector(embedding: Column) -> Column:
-    """The embedding at length 1 in double precision; null if it is null, empty, zero or holds null or non-finite parts."""
-    parts = embedding.cast("array<double>")
+@arrow_udf(returnType=ArrayType(DoubleType()))
+def unit_vector(embeddings: pa.Array) -> pa.Array:
+    """Embeddings at length 1 in double precision; null for those that are null, empty, zero or hold null or non-finite parts."""
+    lengths = embeddings.value_lengths().fill_null(0).to_numpy()
+    owner = np.repeat(np.arange(len(embeddings)), lengths)
+    parts = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
+    largest = np.zeros(len(embeddings))
+    np.maximum.at(largest, owner, np.abs(parts))
+    sound = np.isfinite(largest) & (largest > 0)
     # Divided by the largest part first, so that squares neither overflow nor vanish.
-    largest = F.aggregate(parts, F.lit(0.0), lambda m, x: F.greatest(m, F.abs(x)))
-    scaled = F.transform(parts, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
-    sound = F.forall(parts, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & (largest > 0)
-    return F.when(sound, F.transform(scaled, lambda x: x / length))
+    parts /= np.where(sound, largest, 1)[owner]
+    parts /= np.sqrt(np.where(sound, np.bincount(owner, parts**2, len(embeddings)), 1))[owner]
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(parts), mask=pa.array(~sound))
 
 
 def _axes(units: DataFrame, axes: int) -> np.ndarray:
@@ -130,7 +135,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, axes: int = AXES)
     vectors of different lengths. Repeated rows are vectors of their own. Other columns are ignored.
     """
     rows = written(
-        vectors.select("vec_id", "label", F.when(F.col("label").isNotNull(), unit_vector(F.col("embedding"))).alias("unit")), "units"
+        vectors.select("vec_id", "label", F.when(F.col("label").isNotNull(), unit_vector(F.col("embedding").cast("array<double>"))).alias("unit")), "units"
     )
     distinct = written(
         rows.where("unit is not null").groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
