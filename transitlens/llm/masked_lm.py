@@ -12,7 +12,6 @@ document every eighth place is masked for training, other ones in each round.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +33,8 @@ SIDE = 3  # tokens seen on each side
 MASK_EVERY = 8
 ROUNDS = 2
 _STEP = 4096  # places in a gradient step
+_BLOCK = 1024  # places scored at once: their class scores fit a core's cache
+_ONES = np.ones(CLASSES, np.float32)  # a product with it sums over classes
 _PAD = CLASSES  # the class of what lies beyond a document's ends
 _encoders: dict[str, WordEncoder] = {}
 
@@ -61,12 +62,12 @@ class Network:
 
     def scores(self, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Hidden layer and unnormalised scores of all classes, for the classes at each of the places around."""
-        hidden = np.take(self.inputs[0], around[0], axis=0)
+        hidden = np.ones((len(around[0]), HIDDEN + 1), np.float32)  # the last column meets the bias
+        total = np.take(self.inputs[0], around[0], axis=0)
         for weights, classes in zip(self.inputs[1:], around[1:]):
-            hidden += np.take(weights, classes, axis=0)
-        np.tanh(hidden, out=hidden)
-        found = hidden @ self.outputs[:-1]
-        found += self.outputs[-1]
+            total += np.take(weights, classes, axis=0)
+        np.tanh(total, out=hidden[:, :-1])
+        found = hidden @ self.outputs
         if np.abs(self.outputs).sum(axis=0).max() > 80:  # else no exponential can overflow
             found -= found.max(axis=1, keepdims=True)
         return hidden, found
@@ -74,21 +75,21 @@ class Network:
     def log_probability(self, around: list[np.ndarray], truth: np.ndarray) -> np.ndarray:
         _, found = self.scores(around)
         true = found[np.arange(len(truth)), truth]
-        return true - np.log(np.exp(found, out=found).sum(axis=1))
+        return true - np.log(np.exp(found, out=found) @ _ONES)
 
     def learn(self, around: list[np.ndarray], truth: np.ndarray, rate: float) -> None:
         """One gradient step towards the true classes."""
         hidden, error = self.scores(around)
         np.exp(error, out=error)
-        error *= -rate / len(truth) / error.sum(axis=1, keepdims=True)
+        error *= (-rate / len(truth) / (error @ _ONES))[:, None]
         error[np.arange(len(truth)), truth] += rate / len(truth)
-        back = error @ self.outputs[:-1].T * (1 - hidden**2)
-        self.outputs[:-1] += hidden.T @ error
-        self.outputs[-1] += error.sum(axis=0)
+        back = error @ self.outputs[:-1].T * (1 - hidden[:, :-1] ** 2)
+        self.outputs += hidden.T @ error
         for weights, classes in zip(self.inputs, around):
             order = np.argsort(classes.astype(np.uint8), kind="stable")
-            seen, first = np.unique(classes[order], return_index=True)
-            weights[seen] += np.add.reduceat(back[order], first)
+            counts = np.bincount(classes, minlength=CLASSES + 1)
+            seen = np.flatnonzero(counts)
+            weights[seen] += np.add.reduceat(np.take(back, order, axis=0), (np.cumsum(counts) - counts)[seen])
 
 
 @dataclass
@@ -218,9 +219,9 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for part, ids, ends in _unpacked(batches):
             padded, place = _windows(classes.of[ids], ends)
             each = classes.log_share[ids]
-            for a in range(0, len(place), _STEP):
-                at = place[a:a + _STEP]
-                each[a:a + _STEP] += network.log_probability([padded[at + k] for k in _AROUND], padded[at])
+            for a in range(0, len(place), _BLOCK):
+                at = place[a:a + _BLOCK]
+                each[a:a + _BLOCK] += network.log_probability([padded[at + k] for k in _AROUND], padded[at])
             sums = np.append(0, np.cumsum(each))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_tokens": pa.array(np.diff(ends)), "log_likelihood": pa.array(sums[ends[1:]] - sums[ends[:-1]]),
