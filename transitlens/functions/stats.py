@@ -65,6 +65,13 @@ def pearson_p_value(r: float, n: int) -> float:
     return float(betainc(df / 2.0, 0.5, 1.0 - r * r))
 
 
+def t_p_value(t: float, df: int) -> float:
+    """Two-sided p-value of Student's t; nan for nan, 0 for an infinite t."""
+    if not np.isfinite(t):
+        return float("nan") if np.isnan(t) else 0.0
+    return float(betainc(df / 2.0, 0.5, df / (df + t * t)))
+
+
 def _u_counts(n1: int, n2: int) -> np.ndarray:
     """Number of arrangements giving each value of U for samples of sizes n1, n2 without ties."""
     small, large = (n1, n2) if n1 <= n2 else (n2, n1)

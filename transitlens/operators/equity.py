@@ -7,12 +7,18 @@ size of the network, not by the number of events.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.functions.stats import mann_whitney_p, pearson_p
+from transitlens.functions.stats import mann_whitney_p, pearson_p, t_p_value
+from transitlens.functions.text import normalize_route_id
 from transitlens.operators.reliability import D
 
+
 def _all_rows() -> Window:
     """One window over a whole per-route or per-zone table."""
     return Window.partitionBy(F.lit(1))
@@ -230,3 +236,83 @@ def equity_trend(profile: DataFrame) -> DataFrame:
     return agg.select(
         F.col("n").cast("bigint"), slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept")
     )
+
+
+def equity_regression(profile: DataFrame, target: str = "service_score",
+                      predictors: tuple[str, ...] = DEMOGRAPHIC_MEASURES) -> DataFrame:
+    """Ordinary least squares of a service measure on all demographics together, one row per term.
+
+    Spark reduces the routes with all values to means, spreads and correlations; the small system is
+    solved from that one row, on standardised predictors, so that their units don't matter. Figures are
+    null when there are too few routes, the measure is constant or the predictors depend on each other.
+    """
+    names = (target, *predictors)
+    rows = profile.select(*[F.col(c).cast("double").alias(c) for c in names]).dropna()
+    moments = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(c) for c in names]).alias("means"),
+        F.array(*[F.var_pop(c) for c in names]).alias("variances"),
+        F.array(*[F.covar_pop(a, b) for a in names for b in names]).alias("covariances"),
+    )
+    terms = ["intercept", *predictors]
+    columns = ["coefficient", "std_error", "t_value", "p_value", "r_squared"]
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                found = _least_squares(int(row.n), row.means, row.variances, row.covariances)
+                table = pd.DataFrame(found, index=columns).T if found else pd.DataFrame(None, range(len(terms)), columns, float)
+                yield table.assign(term=terms, n=int(row.n))
+
+    schema = "term string, coefficient double, std_error double, t_value double, p_value double, n long, r_squared double"
+    solved = moments.mapInPandas(solve, schema)
+    return solved.select("term", "coefficient", "std_error", "t_value", "p_value",
+                         (F.col("p_value") < 0.05).alias("significant"), "n", "r_squared")
+
+
+def _least_squares(n: int, means, variances, covariances) -> list | None:
+    """Coefficients, their standard errors, t and p values and R squared; the intercept comes first."""
+    free = n - len(means)
+    if free < 1 or min(variances) <= 0:
+        return None
+    mean, spread = np.array(means), np.sqrt(variances)
+    correlation = np.array(covariances).reshape(len(mean), -1) / np.outer(spread, spread)
+    among, with_target = correlation[1:, 1:], correlation[1:, 0]
+    if np.linalg.eigvalsh(among)[0] < 1e-10:
+        return None
+    inverse = np.linalg.inv(among)
+    explained = min(1.0, float(with_target @ inverse @ with_target))
+    slopes = inverse @ with_target * spread[0] / spread[1:]
+    noise = (1 - explained) * spread[0] ** 2 / free  # residual variance over n
+    centre = mean[1:] / spread[1:]
+    coefficients = np.append(mean[0] - slopes @ mean[1:], slopes)
+    errors = np.sqrt(noise * np.append(1 + centre @ inverse @ centre, np.diag(inverse) / spread[1:] ** 2))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = coefficients / errors
+    return [coefficients, errors, t, np.array([t_p_value(x, free) for x in t]), np.full(len(t), explained)]
+
+
+def rider_delay_burden(rides: DataFrame, events: DataFrame, assigned: DataFrame, zone_flags: DataFrame) -> DataFrame:
+    """Rider-minutes lost to late buses per year and neighbourhood of the boarding stop.
+
+    A boarding costs the mean lateness (early counts as 0) of its route at its stop in its year.
+    ``boardings`` has all of them, ``covered_boardings`` those whose lateness is known. Both sides are
+    summed per year, route and stop before they meet.
+    """
+    key = ["year", "route_id", "stop_id"]
+    late = events.where(F.col(D).isNotNull()).groupBy(*key).agg(F.avg(F.greatest(F.col(D), F.lit(0.0))).alias("late"))
+    boarded = rides.withColumn("route_id", normalize_route_id("route_id")).groupBy(*key).agg(
+        F.coalesce(F.sum("boardings"), F.lit(0.0)).alias("boardings"))
+    boarded = boarded.join(events.where(F.col(D).isNotNull()).select("year").distinct(), "year", "left_semi")
+    zones = assigned.groupBy("stop_id").agg(F.min("neighborhood").alias("neighborhood"))
+    known = F.when(F.col("late").isNotNull(), F.col("boardings"))
+    summed = boarded.join(late, key, "left").join(zones, "stop_id", "left").groupBy("year", "neighborhood").agg(
+        F.sum("boardings").alias("boardings"),
+        F.coalesce(F.sum(known), F.lit(0.0)).alias("covered_boardings"),
+        F.coalesce(F.sum(known * F.col("late")), F.lit(0.0)).alias("rider_minutes"),
+    )
+    return summed.join(zone_flags.select("neighborhood", "vulnerable"), "neighborhood", "left").select(
+        "year", "neighborhood", "vulnerable", "boardings", "covered_boardings", "rider_minutes",
+        F.when(F.col("covered_boardings") != 0, F.col("rider_minutes") / F.col("covered_boardings"))
+        .alias("minutes_per_boarding"),
+    )

@@ -491,3 +491,40 @@ SELECT CAST(count(*) AS BIGINT) AS n,
     THEN covar_pop(minority_pct, mean_delay) / var_pop(minority_pct) END * avg(minority_pct) AS intercept
 FROM profile WHERE mean_delay IS NOT NULL AND minority_pct IS NOT NULL
 """
+
+
+def equity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service scores regressed on minority share, income and poverty together, to separate their effects."""
+    return equity.equity_regression(_route_equity_profile(spark, data_dir))
+
+
+def rider_delay_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rider-minutes that late buses cost each neighbourhood per year."""
+    return equity.rider_delay_burden(load_ridership(spark, data_dir), load_events(spark, data_dir),
+                                     load_stop_zones(spark, data_dir), equity.classify_zones(load_profiles(spark, data_dir)))
+
+
+RIDER_DELAY_BURDEN_SQL = with_ctes(EVENTS_CTES, RIDES_CTES, STOP_ZONES_CTES, PROFILES_CTES, CLASSIFY_CTES) + """,
+late AS (
+  SELECT year, route_id, stop_id, avg(greatest(delay_minutes, 0)) AS late
+  FROM events WHERE delay_minutes IS NOT NULL GROUP BY ALL
+),
+boarded AS (
+  SELECT r.year, s.neighborhood, coalesce(r.boardings, 0) AS boardings, l.late
+  FROM rides r
+  LEFT JOIN late l ON l.year = r.year AND l.stop_id = r.stop_id AND l.route_id =
+    CASE WHEN regexp_full_match(trim(r.route_id), '[0-9]+') THEN regexp_replace(trim(r.route_id), '^0+([0-9])', '\\1')
+         ELSE trim(r.route_id) END
+  LEFT JOIN stop_zones s ON s.stop_id = r.stop_id
+  WHERE r.year IN (SELECT year FROM late)
+),
+summed AS (
+  SELECT year, neighborhood, sum(boardings) AS boardings,
+    coalesce(sum(boardings) FILTER (late IS NOT NULL), 0) AS covered_boardings,
+    coalesce(sum(boardings * late), 0) AS rider_minutes
+  FROM boarded GROUP BY ALL
+)
+SELECT year, s.neighborhood, vulnerable, boardings, covered_boardings, rider_minutes,
+  CASE WHEN covered_boardings <> 0 THEN rider_minutes / covered_boardings END AS minutes_per_boarding
+FROM summed s LEFT JOIN zone_flags z ON z.neighborhood = s.neighborhood
+"""

@@ -27,15 +27,16 @@ EVENT_COLUMNS = (
     "actual_ts", "delay_minutes", "scheduled_headway", "headway",
 )
 
+REQUIRED_COLUMNS = frozenset({"service_date", "route_id", "half_trip_id", "stop_id", "scheduled", "actual"})
 
-def _conform_raw(raw: DataFrame) -> DataFrame:
+
+def conform_raw(raw: DataFrame) -> DataFrame:
     """Select the raw columns by name, filling absent optional ones with typed nulls."""
     present = set(raw.columns)
     if "direction_id" not in present and "direction" in present:
         raw = raw.withColumnRenamed("direction", "direction_id")
         present = set(raw.columns)
-    required = {"service_date", "route_id", "half_trip_id", "stop_id", "scheduled", "actual"}
-    missing = required - present
+    missing = REQUIRED_COLUMNS - present
     if missing:
         raise ValueError(f"arrival export lacks required columns: {sorted(missing)}")
     types = {"time_point_order": "int", "scheduled_headway": "double", "headway": "double"}
@@ -46,7 +47,8 @@ def _conform_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False) -> DataFrame:
+def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False,
+                         keep_source_file: bool = False) -> DataFrame:
     """Typed, de-duplicated arrival events with wrapped delay in minutes.
 
     * exact repeated raw rows are kept once;
@@ -56,11 +58,12 @@ def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False) -> Da
     * ``delay_minutes`` = actual - scheduled, wrapped into [-720, 720] around midnight.
 
     With ``with_time_parts`` the seconds after midnight of both times are kept as
-    ``scheduled_sec``/``actual_sec`` for callers that need them.
+    ``scheduled_sec``/``actual_sec`` for callers that need them; ``keep_source_file``
+    keeps the file that each event came from.
     """
     # Repeated rows are rare, so a map-side combine would not shrink the data: shuffle
     # by the whole row first and de-duplicate once, in parallel, after the exchange.
-    rows = _conform_raw(raw).repartition(*RAW_COLUMNS)
+    rows = conform_raw(raw).repartition(*RAW_COLUMNS)
     parsed = rows.withColumn("_date", parse_service_date("service_date")).where(F.col("_date").isNotNull())
     distinct = parsed.dropDuplicates(list(RAW_COLUMNS))
     sched = clock_seconds("scheduled")
@@ -81,6 +84,7 @@ def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False) -> Da
         act.alias("actual_sec"),
         F.col("scheduled_headway"),
         F.col("headway"),
+        F.col("source_file"),
     )
     out = out.select(
         *EVENT_COLUMNS[:11],
@@ -91,13 +95,16 @@ def clean_arrival_events(raw: DataFrame, *, with_time_parts: bool = False) -> Da
         "headway",
         "scheduled_sec",
         "actual_sec",
+        "source_file",
     )
+    if not keep_source_file:
+        out = out.drop("source_file")
     if not with_time_parts:
         out = out.drop("scheduled_sec", "actual_sec")
     return out
 
 
-def ingest_arrival_events(raw: DataFrame, output_path: str) -> dict[str, int]:
+def ingest_arrival_events(raw: DataFrame, output_path: str, *, keep_source_file: bool = False) -> dict[str, int]:
     """Write cleaned events as Parquet partitioned by service year and month.
 
     The write replaces any earlier output (rows landed in a later month's file go to
@@ -106,14 +113,14 @@ def ingest_arrival_events(raw: DataFrame, output_path: str) -> dict[str, int]:
     repeated rows removed and rows written. The counts are gathered by the write job
     itself through an observation, with no extra pass over the data.
     """
-    conformed = _conform_raw(raw)
+    conformed = conform_raw(raw)
     seen = Observation("arrival_input")
     observed = conformed.observe(
         seen,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(parse_service_date("service_date").isNull()).alias("bad_service_date"),
     )
-    events = clean_arrival_events(observed)
+    events = clean_arrival_events(observed, keep_source_file=keep_source_file)
     written = Observation("arrival_output")
     events = events.observe(written, F.count(F.lit(1)).alias("rows_written"))
     # A rebalance by (year, month), not a plain repartition: AQE splits a month larger
