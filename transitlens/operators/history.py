@@ -101,9 +101,12 @@ def _first_found(levels: Sequence[str]) -> tuple[Column, Column]:
 
 
 def historical_baseline(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
-                        holdout_years: Sequence[int] = HOLDOUT_YEARS) -> DataFrame:
-    """For each holdout event, the most specific training mean available and its level."""
-    stats = history_stats(events, train_years)
+                        holdout_years: Sequence[int] = HOLDOUT_YEARS, stats: DataFrame | None = None) -> DataFrame:
+    """For each holdout event, the most specific training mean available and its level.
+
+    ``stats`` are saved :func:`history_stats`; without them they are computed for every level anew.
+    """
+    stats = history_stats(events, train_years) if stats is None else stats
     hold = events.where(is_training(holdout_years))
     ev = attach_level_means(hold, stats, BASELINE_ORDER)
     value, source = _first_found(BASELINE_ORDER)
@@ -112,9 +115,9 @@ def historical_baseline(events: DataFrame, train_years: Sequence[int] = TRAIN_YE
 
 
 def baseline_predictions(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
-                         holdout_years: Sequence[int] = HOLDOUT_YEARS) -> DataFrame:
-    """Fallback historical-mean and constant-median predictions for holdout events."""
-    stats = history_stats(events, train_years)
+                         holdout_years: Sequence[int] = HOLDOUT_YEARS, stats: DataFrame | None = None) -> DataFrame:
+    """Fallback historical-mean and constant-median predictions for holdout events (``stats`` as above)."""
+    stats = history_stats(events, train_years) if stats is None else stats
     med = events.where(is_training(train_years)).agg(F.percentile(D, 0.5).alias("median_prediction"))
     hold = events.where(is_training(holdout_years))
     ev = attach_level_means(hold, stats, FALLBACK_MODEL_ORDER).join(F.broadcast(med), how="left")

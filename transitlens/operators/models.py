@@ -35,12 +35,16 @@ SPECTRAL = ["fft_mag_1", "fft_mag_2", "fft_mag_3", "fft_freq_1", "fft_freq_2", "
 WAVELET = ["cA2_mean", "cA2_std", "cD2_mean", "cD2_std", "cD1_mean", "cD1_std"]
 HEADWAY = ["prev_headway_dev"]
 TRIP = ["trip_lag_1", "trip_lag_2", "trip_lag_3", "trip_mean_5", "trip_std_5", "trip_max_5"]
-STAT_LEVELS = ("route", "stop", "hour", "route_hour", "route_stop", "route_stop_hour")
+STAT_LEVELS = ("route", "stop", "hour", "route_hour", "route_stop", "route_stop_hour", "route_stop_order",
+               "route_direction_hour")
 STATS = [f"{k}__{lvl}" for lvl in STAT_LEVELS for k in ("mean", "std")]
+ID_FIELDS = ("route_id", "stop_id", "direction_id")
+IDS = [f"{field}_code" for field in ID_FIELDS]
 
 FAMILIES = {
     "calendar": CALENDAR, "context": CONTEXT, "lags": LAGS, "rolling": ROLLING, "shape": SHAPE,
     "spectral": SPECTRAL, "wavelet": WAVELET, "headway": HEADWAY, "trip": TRIP, "stats": STATS,
+    "ids": IDS,
 }
 # Named feature profiles: what a model may see.
 PROFILES = {
@@ -53,13 +57,15 @@ PROFILES = {
                 "month_cos", "headway_filled", "is_outbound", "mean__route", "std__route", "mean__stop",
                 "std__stop", "mean__hour", "mean__route_hour"],
     # everything, including the route-stop series and the trip's earlier stops
-    "all": CALENDAR + CONTEXT + LAGS + ROLLING + SHAPE + SPECTRAL + WAVELET + HEADWAY + TRIP + STATS,
+    "all": [column for family in FAMILIES.values() for column in family],
+    # the same for routes and stops that training may not have seen
+    "no_ids": [column for name, family in FAMILIES.items() if name != "ids" for column in family],
 }
 
 
 def feature_table(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
-                  split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Every model feature for every model event, fitted on training years.
+                  split_rows: int = DEFAULT_SPLIT_ROWS, stats: DataFrame | None = None) -> DataFrame:
+    """Every model feature for every model event, fitted on training years (``stats``: saved history_stats).
 
     Statistics, medians and maxima come from training rows only; series and trip
     features use earlier rows only. Missing statistics take the global training
@@ -130,7 +136,8 @@ def feature_table(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
     })
 
     # Training statistics by level.
-    stats = history_stats(events, train_years)
+    stats = history_stats(events, train_years) if stats is None else stats
+    s = s.withColumn("_order", F.col("time_point_order")).fillna({"time_point_order": -1})
     for lvl in STAT_LEVELS:
         keys = list(LEVELS[lvl])
         t = stats.where(F.col("level") == lvl).select(
@@ -140,6 +147,10 @@ def feature_table(events: DataFrame, train_years: Sequence[int] = TRAIN_YEARS,
         **{f"mean__{lvl}": F.coalesce(F.col(f"mean__{lvl}"), g) for lvl in STAT_LEVELS},
         **{f"std__{lvl}": F.coalesce(F.col(f"std__{lvl}"), F.col("_gs"), F.lit(1.0)) for lvl in STAT_LEVELS},
     })
+    s = s.withColumn("time_point_order", F.col("_order"))
+    vocabulary = feat.encode_categories(events, ID_FIELDS, train_years)
+    for field in ID_FIELDS:
+        s = feat.apply_codes(s, vocabulary, field)
     feats = PROFILES["all"]
     return s.select(*KEY, "service_date", F.year("service_date").alias("year"), F.col(D).alias("actual_delay"),
                     *[F.col(c).cast("double").alias(c) for c in feats], F.col("_g").alias("global_mean_delay"))
@@ -280,6 +291,10 @@ def timed_fit(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, floa
     return model, time.time() - t0
 
 
+def _known(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
+
+
 READINESS = {"v2_core": 100.0, "stats_time": 90.0, "no_ids": 78.0, "all": 62.0}
 
 
@@ -291,6 +306,9 @@ def deployability_scores(sweep: DataFrame) -> DataFrame:
     0.20 early detection (0.7 * 100 * F1 + 0.3 * early-MAE score; else 50) +
     0.10 cost (100 - 0.65 * time score - 0.35 * width score). Min-max spans are over
     the candidates (one row each); a missing value scores 0 and an all-way tie 0.
+
+    A model that foresees early buses in under 1 % of its forecasts, where at least 5 % of buses are
+    early, loses 25 points and gets 55 at most.
     """
     ok = sweep.where(F.col("status") == "ok")
     whole = Window.partitionBy(F.lit(1))
@@ -313,6 +331,8 @@ def deployability_scores(sweep: DataFrame) -> DataFrame:
     )
     total = (0.40 * F.col("error_score") + 0.15 * F.col("stability_score") + 0.15 * F.col("readiness_score")
              + 0.20 * F.col("early_score") + 0.10 * F.col("cost_score"))
-    scored = scored.withColumn("deployability_score", total)
+    blind = _known((F.col("early_share") >= 0.05) & (F.col("negative_rate") < 0.01))
+    scored = scored.withColumn("early_gate", F.when(blind, "capped").otherwise("pass")).withColumn(
+        "deployability_score", F.when(blind, F.least(F.lit(55.0), F.greatest(F.lit(0.0), total - 25.0))).otherwise(total))
     return scored.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("deployability_score")))).drop(
         "_stability")

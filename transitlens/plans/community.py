@@ -6,21 +6,18 @@ constants restate the results in DuckDB SQL over views named like the tables.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import equity, geo
 from transitlens.operators import ridership as rid
-from transitlens.operators import service as svc
 from transitlens.plans.events_sql import EVENTS_CTES, with_ctes
 from transitlens.plans.events_sql import TARGET_LIST_SQL as _TARGETS_SQL
-from transitlens.plans.reliability import HEADWAY_ROWS_CTES, SERVICE_SCORES_CTES, load_events
+from transitlens.plans.reliability import HEADWAY_ROWS_CTES, SERVICE_SCORES_CTES, load_events, load_service_scores
 from transitlens.session import work_path
 from transitlens.sources import census as census_src
 from transitlens.sources import dimensions
 from transitlens.sources import ridership as rid_src
-from transitlens.tables import read_table, table_path
+from transitlens.tables import read_table, shared_output
 
 
 def load_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +29,6 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "neighborhood_zones"))
 
 
-_ZONED: dict = {}
-
-
-def _stamp(path: str) -> tuple:
-    st = os.stat(path) if os.path.exists(path) else None
-    return os.path.abspath(path), st and st.st_mtime_ns, st and st.st_size
-
-
 def load_stop_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city stop's neighbourhood, assigned once per session.
 
@@ -49,16 +38,10 @@ def load_stop_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     under the shared checkpoint folder; later calls read that table, so branches share
     it and lineage stays short. Changed stop or zone tables are assigned again.
     """
-    key = (spark.sparkContext.applicationId,) + tuple(
-        _stamp(table_path(data_dir, name)) for name in ("transit_stops", "neighborhood_zones")
-    )
-    out = _ZONED.get(key)
-    if out is None:
-        stops = dimensions.clean_stops(read_table(spark, data_dir, "transit_stops"))
-        out = work_path(spark, "stop_zones")
-        geo.stop_zones(stops, read_table(spark, data_dir, "neighborhood_zones")).write.parquet(out)
-        _ZONED[key] = out
-    return spark.read.parquet(out)
+    stops = dimensions.clean_stops(read_table(spark, data_dir, "transit_stops"))
+    zones = geo.stop_zones(stops, read_table(spark, data_dir, "neighborhood_zones"))
+    return spark.read.parquet(shared_output(spark, data_dir, ["transit_stops", "neighborhood_zones"], "stop_zones",
+                                            zones.write.parquet))
 
 
 # ---------------------------------------------------------------- ingest
@@ -406,8 +389,11 @@ DELAYS_BY_ZONE_SQL = with_ctes(EVENTS_CTES, STOP_ZONES_CTES, ZONE_DELAYS_CTES) +
 
 
 def _route_equity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = svc.service_scores(load_events(spark, data_dir))
-    return equity.route_equity_profile(scores, _route_demographics(spark, data_dir))
+    """The profile of all routes, written once per session: every equity statistic reads it."""
+    scores = load_service_scores(spark, data_dir)
+    profile = equity.route_equity_profile(scores, _route_demographics(spark, data_dir))
+    sources = ["arrival_events", "transit_stops", "neighborhood_zones", "census_areas"]
+    return spark.read.parquet(shared_output(spark, data_dir, sources, "route_equity_profile", profile.write.parquet))
 
 
 def route_equity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,8 +448,8 @@ def equity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = svc.service_scores(load_events(spark, data_dir))
-    profile = equity.route_equity_profile(scores, _route_demographics(spark, data_dir))
+    scores = load_service_scores(spark, data_dir)
+    profile = _route_equity_profile(spark, data_dir)
     return equity.cohort_rank_tests(scores, profile, _zone_table(spark, data_dir))
 
 
@@ -474,7 +460,7 @@ def cohort_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for material score or delay gaps and the significant correlations."""
-    scores = svc.service_scores(load_events(spark, data_dir))
+    scores = load_service_scores(spark, data_dir)
     return equity.equity_findings(_cohort_tests(spark, data_dir), scores, _correlations(spark, data_dir))
 
 

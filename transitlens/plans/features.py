@@ -15,12 +15,19 @@ from transitlens.operators import history as hist
 from transitlens.operators.series import model_events
 from transitlens.plans.events_sql import MODEL_EVENTS_CTES, with_ctes
 from transitlens.plans.reliability import load_events
+from transitlens.tables import shared_output
 
 
 def load_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_events(load_events(spark, data_dir))
 
 
+def load_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training statistics at all levels, written once per session for the jobs that look them up."""
+    stats = hist.history_stats(load_model_events(spark, data_dir))
+    return spark.read.parquet(shared_output(spark, data_dir, ["arrival_events"], "history_stats", stats.write.parquet))
+
+
 _KEYS = "route_id, stop_id, half_trip_id, time_point_order, scheduled_ts"
 _W = ("PARTITION BY route_id, stop_id ORDER BY scheduled_ts, half_trip_id, time_point_order, actual_ts NULLS LAST, "
       "scheduled_headway NULLS LAST, headway NULLS LAST")
@@ -89,7 +96,7 @@ hold AS (
 
 def historical_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical-mean forecast of each holdout event from the most specific training statistic."""
-    return hist.historical_baseline(load_model_events(spark, data_dir))
+    return hist.historical_baseline(load_model_events(spark, data_dir), stats=load_history_stats(spark, data_dir))
 
 
 _j, _v, _s = _lookup_sql(hist.BASELINE_ORDER)
@@ -111,7 +118,9 @@ baseline AS (
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.baseline_predictions(load_model_events(spark, data_dir))
+    """Baseline predictions, written once per session: metrics and error slices all read them."""
+    found = hist.baseline_predictions(load_model_events(spark, data_dir), stats=load_history_stats(spark, data_dir))
+    return spark.read.parquet(shared_output(spark, data_dir, ["arrival_events"], "baselines", found.write.parquet))
 
 
 def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ SQL over views named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +19,7 @@ from transitlens.plans.events_sql import CLEAN_EVENTS_SQL, EVENTS_CTES, delay_st
 from transitlens.plans.events_sql import TARGET_LIST_SQL as _TARGETS_SQL
 from transitlens.session import work_path
 from transitlens.sources import arrivals
-from transitlens.tables import read_table, table_path
-
-
-_INGESTED: dict[tuple, str] = {}
+from transitlens.tables import read_table, shared_output
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +31,19 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     year and month, so year filters prune files and lineage stays short. A changed
     export (size or modification time) is ingested again.
     """
-    path = table_path(data_dir, "arrival_events")
-    st = os.stat(path) if os.path.exists(path) else None
-    key = (spark.sparkContext.applicationId, os.path.abspath(path), st and st.st_mtime_ns, st and st.st_size)
-    out = _INGESTED.get(key)
-    if out is None:
-        out = work_path(spark, "arrival_events")
-        arrivals.ingest_arrival_events(read_table(spark, data_dir, "arrival_events"), out)
-        _INGESTED[key] = out
+    raw = read_table(spark, data_dir, "arrival_events")
+    out = shared_output(spark, data_dir, ["arrival_events"], "arrival_events",
+                        lambda path: arrivals.ingest_arrival_events(raw, path))
     return arrivals.read_events_table(spark, out)
 
 
+def load_service_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service scores of all routes, written once per session for the jobs that compare them."""
+    events = load_events(spark, data_dir)
+    return spark.read.parquet(shared_output(spark, data_dir, ["arrival_events"], "service_scores",
+                                            svc.service_scores(events).write.parquet))
+
+
 # ---------------------------------------------------------------- ingest and quality
 
 def ingest_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,14 +28,14 @@ from transitlens.session import work_path
 MANIFEST = "item string, kind string, row_count long, value double, path string"
 
 
-def suite_tables(events: DataFrame, ridership: DataFrame, zones: DataFrame, profiles: DataFrame) -> dict:
-    """Every result table of the analysis, lazily, from already filtered inputs."""
-    scores = svc.service_scores(events)
+def suite_tables(events: DataFrame, scores: DataFrame, ridership: DataFrame, zones: DataFrame, profiles: DataFrame) -> dict:
+    """Every result table of the analysis, lazily, from already filtered inputs and their service scores."""
     pairs = geo.route_zones(events, zones)
     demographics = equity.route_demographics(pairs, profiles)
     profile = equity.route_equity_profile(scores, demographics)
     zone_flags = equity.classify_zones(profiles)
-    zone_table = equity.zone_service_demographics(equity.delays_by_zone(events, zones), zone_flags)
+    zone_delays = equity.delays_by_zone(events, zones)
+    zone_table = equity.zone_service_demographics(zone_delays, zone_flags)
     correlations = equity.equity_correlations(profile)
     tests = equity.cohort_rank_tests(scores, profile, zone_table)
     return {
@@ -58,8 +58,13 @@ def suite_tables(events: DataFrame, ridership: DataFrame, zones: DataFrame, prof
         "service_disparities": svc.service_disparities(scores, threshold_pct=20.0),
         "ridership_by_route": rid.ridership_by_route(ridership),
         "ridership_by_year": rid.ridership_by_year(ridership),
+        "ridership_by_day_type": rid.ridership_by_day_type(ridership),
+        "ridership_periods": rid.ridership_periods(ridership),
+        "target_route_ridership": rid.target_route_ridership(ridership),
         "ridership_recovery": rid.ridership_recovery(ridership),
         "stops_by_zone": geo.stops_by_zone(zones),
+        "route_zones": pairs,
+        "delays_by_zone": zone_delays,
         "zone_flags": zone_flags,
         "route_demographics": demographics,
         "route_equity_profile": profile,
@@ -68,6 +73,7 @@ def suite_tables(events: DataFrame, ridership: DataFrame, zones: DataFrame, prof
         "cohort_rank_test": tests,
         "equity_findings": equity.equity_findings(tests, scores, correlations),
         "equity_trend": equity.equity_trend(profile),
+        "equity_regression": equity.equity_regression(profile),
     }
 
 
@@ -89,6 +95,18 @@ def headline_figures(events: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack({len(names)}, {stack}) AS (item, value)")
 
 
+def route_figures(scores: DataFrame, waits: DataFrame) -> DataFrame:
+    """Mean wait and mean score over routes, and how many routes score below that mean."""
+    mean = scores.agg(F.avg("service_score").alias("mean_service_score"))
+    below = scores.join(F.broadcast(mean), F.col("service_score") < F.col("mean_service_score"), "left_semi")
+    return (
+        waits.agg(F.avg("mean_wait").alias("value")).select(F.lit("mean_wait_minutes").alias("item"), "value")
+        .unionByName(mean.select(F.lit("mean_service_score").alias("item"), F.col("mean_service_score").alias("value")))
+        .unionByName(below.agg(F.count(F.lit(1)).cast("double").alias("value"))
+                     .select(F.lit("routes_below_mean_score").alias("item"), "value"))
+    )
+
+
 def analysis_suite(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None,
                    output: str | None = None) -> DataFrame:
     """Run the reliability and equity analysis for ``years`` (all when None) and write every table."""
@@ -98,14 +116,18 @@ def analysis_suite(spark: SparkSession, data_dir: str, years: Sequence[int] | No
         events = events.where(F.col("year").isin(list(years)))
         ridership = ridership.where(F.col("year").isin(list(years)))
     out = output or work_path(spark, "analysis_suite")
+    scored = work_path(spark, "suite_scores")  # read by most of the equity tables
+    svc.service_scores(events).write.parquet(scored)
+    scores = spark.read.parquet(scored)
     rows = []
-    for name, df in suite_tables(events, ridership, load_stop_zones(spark, data_dir),
+    for name, df in suite_tables(events, scores, ridership, load_stop_zones(spark, data_dir),
                                  load_profiles(spark, data_dir)).items():
         path = os.path.join(out, name)
         df.write.mode("overwrite").parquet(path)
         rows.append((name, "table", spark.read.parquet(path).count(), None, path))
     path = os.path.join(out, "headline")
-    headline_figures(events).write.mode("overwrite").parquet(path)
+    waits = spark.read.parquet(os.path.join(out, "wait_times"))
+    headline_figures(events).unionByName(route_figures(scores, waits)).write.mode("overwrite").parquet(path)
     for r in spark.read.parquet(path).collect():
         rows.append((r["item"], "headline", None, r["value"], path))
     return spark.createDataFrame(rows, MANIFEST)
