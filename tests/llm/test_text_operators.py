@@ -181,6 +181,19 @@ def test_likelihoods_prefer_order(spark, odd, none):
     assert masked_lm.score_documents(none).isEmpty()
 
 
+def test_likelihoods_tell_equally_frequent_words_apart(spark):
+    """Made-up texts of words in a fixed order, all equally frequent, and the same with neighbours by frequency exchanged."""
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    vocabulary = sorted(tokenizer.get_vocab().items(), key=lambda item: item[1])
+    whole = [t.removesuffix("</w>") for t, _ in vocabulary if t.endswith("</w>") and t[:-4].isalpha() and t.isascii() and len(t) > 7][:200]
+    order = np.random.default_rng(3).permutation(200)
+    exchanged = np.where(np.random.default_rng(4).random(200) < 0.5, order, order ^ 1)
+    texts = [" ".join(whole[i] for i in np.tile(order, 4)) for _ in range(600)] + [" ".join(whole[i] for i in np.tile(exchanged, 4))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = [r["mean_log_likelihood"] for r in masked_lm.score_documents(docs).orderBy("doc_id").collect()]
+    assert min(found[:600]) > found[600] + 0.5
+
+
 def test_token_totals_equal_a_recount(spark, odd):
     doc = F.struct(F.lit("s").alias("source"), "lang", "text")
     log, tokenizer = exact.new_index_name(), packing.default_tokenizer()
