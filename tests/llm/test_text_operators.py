@@ -194,6 +194,14 @@ def test_likelihoods_tell_equally_frequent_words_apart(spark):
     assert min(found[:600]) > found[600] + 0.5
 
 
+def test_training_covers_every_place_once():
+    ranks = np.arange(1000)
+    padded, place = masked_lm._windows(ranks, np.array([0, 8, 8, 300, 1000]), 1000)
+    learnt = [masked_lm.training_runs(padded, 1000, turn, masked_lm.ROUNDS)[:, masked_lm.SIDE:-masked_lm.SIDE].ravel() for turn in range(masked_lm.ROUNDS)]
+    learnt = np.concatenate(learnt)
+    assert sorted(learnt[learnt < 1000]) == ranks.tolist()
+
+
 def test_token_totals_equal_a_recount(spark, odd):
     doc = F.struct(F.lit("s").alias("source"), "lang", "text")
     log, tokenizer = exact.new_index_name(), packing.default_tokenizer()

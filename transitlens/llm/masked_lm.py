@@ -5,10 +5,10 @@ document's score is the sum of the log-probabilities of all its tokens, each mas
 turn. So that not every token must be weighed at each place, the prediction has two steps,
 both from the hidden layer: the token's class, and the token among those of its class.
 
-Training covers every document. In each round all tasks start from the same
+Training covers every token of every document. In each round all tasks start from the same
 weights, take gradient steps on their own part of the corpus, and their weights are
-averaged. The corpus is cut into short runs, and each round takes every eighth of them, others
-than the rounds before.
+averaged. The corpus is cut into short runs, and each round takes the runs that the others
+leave.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ CLASSES = 128
 HIDDEN = 32
 SIDE = 3  # tokens seen on each side
 ROUNDS = 2
-LEARN_EVERY = 8
 RATE = 0.1
 _RUN = 64  # neighbouring places that are learnt together
 _STEP = 128  # runs in a gradient step
@@ -216,11 +215,11 @@ def _windows(ranks: np.ndarray, ends: np.ndarray, beyond: int) -> tuple[np.ndarr
 _AROUND = np.array([k for k in range(-SIDE, SIDE + 1) if k])
 
 
-def training_runs(padded: np.ndarray, beyond: int, first: int, every: int) -> np.ndarray:
-    """The runs of padded ranks that a round learns, with what is around them."""
+def training_runs(padded: np.ndarray, beyond: int, turn: int, rounds: int) -> np.ndarray:
+    """The runs of padded ranks that a round learns, with what is around them; over all rounds each place once."""
     count = -(-(len(padded) - 2 * SIDE) // _RUN)
     longer = np.append(padded, np.full(_RUN, beyond))
-    return longer[np.arange(first, count, every)[:, None] * _RUN + np.arange(_RUN + 2 * SIDE)]
+    return longer[np.arange(turn, count, rounds)[:, None] * _RUN + np.arange(_RUN + 2 * SIDE)]
 
 
 def train(tokens: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
@@ -234,7 +233,7 @@ def train(tokens: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Ne
             own, seen = Network(vocabulary, begin), 0
             for _, ids, ends in _unpacked(batches):
                 padded, _ = _windows(vocabulary.rank[ids], ends, len(vocabulary.of))
-                runs = np.random.default_rng(turn).permutation(training_runs(padded, len(vocabulary.of), turn % LEARN_EVERY, LEARN_EVERY))
+                runs = np.random.default_rng(turn).permutation(training_runs(padded, len(vocabulary.of), turn, rounds))
                 for a in range(0, len(runs), _STEP):
                     own.learn(runs[a:a + _STEP], RATE / (turn + 1))
                 seen += len(runs)
