@@ -84,6 +84,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
+def test_shingles_ignore_typography_and_case():
+    """Made-up copies that differ in quotes, dashes, spaces and capitals only."""
+    plain = "\"it's late\" - said the élève of the école - and 𠀀 went ... home at ten o'clock, οδος ça"
+    typeset = "“It’s late” — said\u00a0the ÉLÈVE of the École – and 𠀀 went … home at\u2009ten o’clock, ΟΔΟΣ Ça"
+    elements, ends = shingle_sets(pa.array([plain, typeset, plain.replace("élève", "eleve"), plain.replace("𠀀", "𠀁")]))
+    sets = [elements[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+    assert sets[0] == sets[1] and len(sets[0]) == 15 and sets[0] != sets[2] and sets[0] != sets[3]
+
+
 def test_signatures_estimate_weighted_similarity():
     random = np.random.default_rng(5)
     a = random.integers(0, 1 << 63, 1000, np.uint64)
