@@ -235,3 +235,17 @@ def test_licences_are_found_and_inherited(spark, none):
     assert len(rows) == 7 and found["a/b/c/x.py"] == ("Apache-2.0", "a/b/COPYING.txt") and found["a/z.py"] == ("MIT", "a/LICENSE")
     assert found["a/y.py"] == ("GPL-3.0", "a/y.py") and found["d/e.py"] == found[None] == (None, None)
     assert licences.file_licences(none.select(F.col("lang").alias("path"), "text")).isEmpty()
+
+
+def test_licence_titles_headers_tags_and_texts(spark):
+    """Made-up files with the customary forms of licences, among prose."""
+    prose = "\n".join(" ".join(words(n, 12)) for n in range(200))
+    header = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n"
+    granted = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    files = {
+        "a/LICENSE": ("MIT License\n\nCopyright (c) 2020 Somebody\n", "MIT"), "a/x.py": (prose, "MIT"), "b": (granted, "MIT"), "c": (header + prose, "GPL-3.0"),
+        "d": ("// SPDX-License-Identifier: MIT\n" + prose, "MIT"), "e": ("   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n", "GPL-3.0"),
+        "f": ("GNU GENERAL PUBLIC LICENSE", "GPL"), "g": (f"{prose} Released under the MIT License. {prose}", "MIT"), "h": (prose, None),
+    }
+    rows = licences.file_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in rows} == {p: name for p, (_, name) in files.items()}
