@@ -111,11 +111,8 @@ def test_stream_scoring_replay(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["score_requests", "history_fallback", "live_gap"])
-def test_serving_on_odd_rows(spark, name):
-    from conftest import data_root
-    import os
-    odd = os.path.join(data_root(), "odd")
-    out = getattr(serving, name)(spark, odd)
+def test_serving_on_odd_rows(spark, odd_dir, name):
+    out = getattr(serving, name)(spark, odd_dir)
     assert out.count() >= 0
 
 
