@@ -3,8 +3,7 @@
 Texts repeat their words, and a tokenizer never merges across certain places, such as
 from a letter into the white space after it. A batch is therefore cut there, the
 distinct chunks are encoded, and the ids of every text are put together from them.
-The result equals encoding the whole text. Chunks are told apart by 64-bit hashes; the
-chance that any two of a worker's million share one is below one in ten million.
+The result equals encoding the whole text: a chunk is known by all of its bytes.
 """
 
 from __future__ import annotations
@@ -17,40 +16,47 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from transitlens.llm.buffers import mix, ranges, span_hashes, text_bytes
+from transitlens.llm.buffers import mix, ranges, text_bytes
 
-# Distinct chunks whose ids a worker remembers; beyond it the memory starts anew.
-MAX_REMEMBERED = 1_000_000
+# Distinct chunks whose ids a worker remembers, and the bytes of long ones; beyond either the memory starts anew.
+MAX_REMEMBERED = 1_500_000
+MAX_LONG_BYTES = 64 << 20
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
 _LETTER = _UPPER | ((_BYTE >= 97) & (_BYTE <= 122))
 _PUNCTUATION = (_BYTE > 32) & (_BYTE < 127) & ~_LETTER & ~((_BYTE >= 48) & (_BYTE <= 57))
-# A random value for each byte: none for space, one for both cases of a letter.
-_VALUE = np.where(_SPACE, np.uint64(0), mix(np.where(_UPPER, _BYTE + 32, _BYTE).astype(np.uint64) + np.uint64(1)))
-# Places of the table that finds most chunks at once; the others are searched for.
-_QUICK_BITS = 21
+# A byte that no UTF-8 text has takes the place of zero, which stands for "nothing here".
+PLAIN = np.where(_BYTE == 0, 255, _BYTE).astype(np.uint8)
+_FOLDED = np.where(_SPACE, 0, np.where(_UPPER, _BYTE + 32, PLAIN)).astype(np.uint8)
+# Keeps the first n bytes of a little-endian word.
+_KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG = np.uint64(0xFEFEFEFEFEFEFEFE)  # no text has this byte either
+_SLOT_BITS = 21
 
 
 class ChunkEncoder:
     """Encodes Arrow string arrays chunk by chunk.
 
-    ``values`` has a 64-bit value for each byte, 0 for bytes that make no difference. Subclasses say
-    where chunks may begin.
+    ``fold`` has for each byte the one that stands for it: the same for bytes that the tokenizer does not
+    tell apart, and 0 for white space that it drops. Subclasses say where chunks may begin.
     """
 
-    def __init__(self, tokenizer: Tokenizer, values: np.ndarray):
+    def __init__(self, tokenizer: Tokenizer, fold: np.ndarray):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.tokenizer, self.values = tokenizer, values
+        self.tokenizer, self.fold = tokenizer, fold
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)  # of known chunks, sorted
-        self.entries = np.zeros(0, np.int64)  # and where each has its ids
-        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self.quick_hashes = np.zeros(1 << _QUICK_BITS, np.uint64)
-        self.quick_entries = np.full(1 << _QUICK_BITS, -1, np.int32)
+        # A chunk of up to 16 bytes is its own key of two words; a longer one is numbered by a dictionary.
+        self.keys = np.zeros((2, 1 << _SLOT_BITS), np.uint64)
+        self.entries = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self.known = 0
+        self.starts, self.lengths, self.ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32), np.zeros(1 << 18, np.uint32)
+        self.used = 0  # of ids
+        self.long: dict[bytes, int] = {}
+        self.long_bytes = 0
 
     def encode_bytes(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end (uint32), and the offsets where each text's ids begin and end."""
@@ -59,41 +65,76 @@ class ChunkEncoder:
         starts = self._chunk_starts(data, ends)
         entries = self._look_up(data, starts, np.append(starts[1:], len(data)))
         counts = self.lengths[entries]
-        before = np.append(0, np.cumsum(counts))
+        before = np.append(0, np.cumsum(counts, dtype=np.int64))
         return self.ids[ranges(self.starts[entries], counts)], before[np.searchsorted(starts, ends)]
 
     def _chunk_starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
+    def _chunk_keys(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two words for every chunk, equal only for chunks of the same bytes."""
+        folded = np.append(self.fold[data], np.zeros(16, np.uint8))
+        words = np.ndarray(len(data) + 9, "<u8", folded, strides=(1,))  # the eight bytes from each place on
+        lengths = stops - starts
+        first = words[starts] & _KEEP[np.minimum(lengths, 8)]
+        second = np.zeros(len(starts), np.uint64)
+        some = np.flatnonzero(lengths > 8)
+        second[some] = words[starts[some] + 8] & _KEEP[np.minimum(lengths[some] - 8, 8)]
+        for i in some[lengths[some] > 16]:
+            chunk = folded[starts[i]:stops[i]].tobytes().rstrip(b"\0")
+            if len(chunk) > 16:
+                number = self.long.setdefault(chunk, len(self.long))
+                self.long_bytes += len(chunk) * (number == len(self.long) - 1)
+                first[i], second[i] = number, _LONG
+        return first, second
+
     def _look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The entry of every chunk; new chunks are encoded."""
-        if len(self.hashes) > MAX_REMEMBERED:
+        if self.known > MAX_REMEMBERED or self.long_bytes > MAX_LONG_BYTES:
             self._forget()
-        hashes = span_hashes(self.values[data], starts, stops)
-        quick = (hashes >> np.uint64(64 - _QUICK_BITS)).astype(np.int64)
-        entries = np.where(self.quick_hashes[quick] == hashes, self.quick_entries[quick], -1)
+        first, second = self._chunk_keys(data, starts, stops)
+        spread = mix(first + second * np.uint64(0x9E3779B97F4A7C15))
+        slots = (spread >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        entries = self._at(slots, first, second)
         missed = np.flatnonzero(entries < 0)
         if len(missed):
-            distinct, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            at = np.searchsorted(self.hashes, distinct)
-            known = np.append(self.hashes, np.uint64(0))[at] == distinct
-            known &= at < len(self.hashes)
-            new = missed[first[~known]]
-            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[new], stops[new])]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            added = len(self.starts) + np.arange(len(new))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-            self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())))
-            self.entries = np.insert(self.entries, at[~known], added)
-            self.hashes = np.insert(self.hashes, at[~known], distinct[~known])
-            distinct_entries = self.entries[np.searchsorted(self.hashes, distinct)]
-            place = (distinct >> np.uint64(64 - _QUICK_BITS)).astype(np.int64)
-            free = self.quick_entries[place] < 0
-            self.quick_hashes[place[free]] = distinct[free]
-            self.quick_entries[place[free]] = distinct_entries[free]
-            entries[missed] = distinct_entries[which]
+            first, second = first[missed], second[missed]
+            others = (spread[missed] & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int64)  # each key has two places
+            found = self._at(others, first, second)
+            new = np.flatnonzero(found < 0)
+            if len(new):
+                order = new[np.lexsort((second[new], first[new]))]
+                begins = np.append(True, (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]]))
+                one = order[begins]
+                texts = [data[a:b].tobytes().decode() for a, b in zip(starts[missed[one]], stops[missed[one]])]
+                added = self._remember([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+                found[order] = added[np.cumsum(begins) - 1]
+                self._place(slots[missed[one]], first[one], second[one], added)
+                left = self._at(slots[missed[one]], first[one], second[one]) < 0
+                self._place(others[one[left]], first[one[left]], second[one[left]], added[left], replace=True)
+            entries[missed] = found
+        return entries
+
+    def _at(self, slots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The entries at slots that hold these very keys, and -1 for the others."""
+        return np.where((self.keys[0, slots] == first) & (self.keys[1, slots] == second), self.entries[slots], -1)
+
+    def _place(self, slots: np.ndarray, first: np.ndarray, second: np.ndarray, entries: np.ndarray, replace: bool = False) -> None:
+        free = slice(None) if replace else self.entries[slots] < 0
+        _, one = np.unique(slots[free], return_index=True)
+        slots = slots[free][one]
+        self.keys[0, slots], self.keys[1, slots], self.entries[slots] = first[free][one], second[free][one], entries[free][one]
+
+    def _remember(self, found: list[list[int]]) -> np.ndarray:
+        """Keep the ids of new chunks; returns their entries."""
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        total, entries = int(lengths.sum()), self.known + np.arange(len(found))
+        for name, needed in (("starts", self.known + len(found)), ("lengths", self.known + len(found)), ("ids", self.used + total)):
+            if needed > len(getattr(self, name)):
+                setattr(self, name, np.resize(getattr(self, name), needed * 3 // 2))
+        self.starts[entries], self.lengths[entries] = self.used + np.cumsum(lengths) - lengths, lengths
+        self.ids[self.used:self.used + total] = np.fromiter((i for ids in found for i in ids), np.uint32, total)
+        self.known, self.used = self.known + len(found), self.used + total
         return entries
 
 
@@ -101,7 +142,7 @@ class WordEncoder(ChunkEncoder):
     """Encodes with a tokenizer file of the kind that lowers case, drops spaces and marks word ends."""
 
     def __init__(self, path: str):
-        super().__init__(Tokenizer.from_file(path), _VALUE)
+        super().__init__(Tokenizer.from_file(path), _FOLDED)
         with open(path, encoding="utf-8") as f:
             # Texts with these go to the tokenizer whole: it looks for its added tokens before it
             # splits, and the lower case of a capital sigma depends on its neighbours.
@@ -110,10 +151,13 @@ class WordEncoder(ChunkEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and each text's offsets. Null is empty."""
         texts = texts.fill_null("")
-        alone = np.zeros(len(texts), bool)
-        for mark in self.whole:
-            alone |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False).astype(bool)
-        return self._encode_mixed(texts, alone) if alone.any() else self.encode_bytes(*text_bytes(texts))
+        data, ends = text_bytes(texts)
+        searched = data.tobytes()
+        marks = [mark for mark in self.whole if mark.encode() in searched]
+        if not marks:
+            return self.encode_bytes(data, ends)
+        alone = np.any([pc.match_substring(texts, mark).to_numpy(zero_copy_only=False) for mark in marks], axis=0)
+        return self._encode_mixed(texts, alone)
 
     def _chunk_starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         space = _SPACE[data]

@@ -20,8 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from transitlens.llm.buffers import mix, ranges, slices, text_bytes
-from transitlens.llm.encoding import ChunkEncoder
+from transitlens.llm.buffers import ranges, slices, text_bytes
+from transitlens.llm.encoding import PLAIN, ChunkEncoder
 from transitlens.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -133,7 +133,7 @@ class PieceEncoder(ChunkEncoder):
         self.model = read_model(data)
         # Chunks are possible if normalising changes nothing but spaces and bytes spell every character.
         self.chunked = self.model.byte_fallback and not self.model.charsmap and not self.model.single_spaces
-        super().__init__(build_tokenizer(self.model, normalize=not self.chunked), mix(np.arange(1, 257, dtype=np.uint64)))
+        super().__init__(build_tokenizer(self.model, normalize=not self.chunked), PLAIN)
         spelled = [
             bytes([int(text[3:5], 16)]) if kind == BYTE else b"" if kind in (CONTROL, UNKNOWN) else text.replace(SPACE_MARK, " ").encode()
             for text, _, kind in self.model.pieces
