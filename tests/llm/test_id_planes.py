@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from transitlens.llm import id_planes
-from transitlens.llm.encoding import _FOLDED, ChunkEncoder, WordEncoder
+from transitlens.llm.encoding import WordEncoder
 from transitlens.llm.packing import default_tokenizer
 from transitlens.llm.storage import shared_path
 
@@ -50,15 +50,15 @@ def test_an_empty_table_gives_an_empty_file(spark):
     assert id_planes.read_ids(spark, path).isEmpty()
 
 
-def test_words_are_known_by_all_their_bytes():
+def test_words_are_known_by_all_their_bytes(tmp_path):
     """Made-up words of which sums of powers modulo 2^64 are equal: each letter where the other has its opposite."""
     signs = [bin(i).count("1") % 2 for i in range(2048)]
     words = ["".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)]
     vocabulary = {"[UNK]": 0, words[0]: 1, words[1]: 2}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    encoder = WordEncoder.__new__(WordEncoder)
-    ChunkEncoder.__init__(encoder, tokenizer, _FOLDED)
+    tokenizer.save(str(tmp_path / "words.json"))
+    encoder = WordEncoder(str(tmp_path / "words.json"))
     data = np.frombuffer(" ".join([*words, *words]).encode(), np.uint8)
     assert encoder.encode_bytes(data, np.array([0, len(data)]))[0].tolist() == [1, 2, 1, 2]
 

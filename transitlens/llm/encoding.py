@@ -34,6 +34,8 @@ _FOLDED = np.where(_SPACE, 0, np.where(_UPPER, _BYTE + 32, PLAIN)).astype(np.uin
 _KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG = np.uint64(0xFEFEFEFEFEFEFEFE)  # no text has this byte either
 _SLOT_BITS = 21
+_WORD_END = "</w>"  # of tokens that end a word
+_JOINED = 256  # words that are encoded as one text
 
 
 class ChunkEncoder:
@@ -106,8 +108,7 @@ class ChunkEncoder:
                 order = new[np.lexsort((second[new], first[new]))]
                 begins = np.append(True, (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]]))
                 one = order[begins]
-                texts = [data[a:b].tobytes().decode() for a, b in zip(starts[missed[one]], stops[missed[one]])]
-                added = self._remember([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+                added = self._encode_new(data, starts[missed[one]], stops[missed[one]])
                 found[order] = added[np.cumsum(begins) - 1]
                 self._place(slots[missed[one]], first[one], second[one], added)
                 left = self._at(slots[missed[one]], first[one], second[one]) < 0
@@ -125,16 +126,22 @@ class ChunkEncoder:
         slots = slots[free][one]
         self.keys[0, slots], self.keys[1, slots], self.entries[slots] = first[free][one], second[free][one], entries[free][one]
 
-    def _remember(self, found: list[list[int]]) -> np.ndarray:
-        """Keep the ids of new chunks; returns their entries."""
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
-        total, entries = int(lengths.sum()), self.known + np.arange(len(found))
-        for name, needed in (("starts", self.known + len(found)), ("lengths", self.known + len(found)), ("ids", self.used + total)):
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Encode chunks one by one; returns their entries."""
+        texts = [data[a:b].tobytes().decode() for a, b in zip(starts, stops)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return self._remember(np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths)
+
+    def _remember(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Keep the ids of new chunks, which lie end to end; returns their entries."""
+        entries = self.known + np.arange(len(lengths))
+        for name, needed in (("starts", self.known + len(lengths)), ("lengths", self.known + len(lengths)), ("ids", self.used + len(ids))):
             if needed > len(getattr(self, name)):
                 setattr(self, name, np.resize(getattr(self, name), needed * 3 // 2))
         self.starts[entries], self.lengths[entries] = self.used + np.cumsum(lengths) - lengths, lengths
-        self.ids[self.used:self.used + total] = np.fromiter((i for ids in found for i in ids), np.uint32, total)
-        self.known, self.used = self.known + len(found), self.used + total
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.known, self.used = self.known + len(lengths), self.used + len(ids)
         return entries
 
 
@@ -147,6 +154,9 @@ class WordEncoder(ChunkEncoder):
             # Texts with these go to the tokenizer whole: it looks for its added tokens before it
             # splits, and the lower case of a capital sigma depends on its neighbours.
             self.whole = [t["content"] for t in json.load(f)["added_tokens"]] + ["Σ"]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for text, i in vocabulary.items() if text.endswith(_WORD_END)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and each text's offsets. Null is empty."""
@@ -168,6 +178,32 @@ class WordEncoder(ChunkEncoder):
         starts[ends[:-1]] = True
         return np.flatnonzero(starts[:-1])
 
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Encode words of Latin letters many at a time, as texts of words between spaces, and other chunks one by one."""
+        lengths = stops - starts + 1
+        places = np.cumsum(lengths) - lengths
+        text = np.append(data, np.uint8(32))[ranges(starts, lengths)]
+        text[places + lengths - 1] = 32
+        letter = _LETTER[text] | _SPACE[text]
+        accented = np.flatnonzero(text[:-1] == 0xC3)
+        accented = accented[(text[accented + 1] != 0x97) & (text[accented + 1] != 0xB7)]
+        letter[accented] = letter[accented + 1] = True
+        words = np.logical_and.reduceat(letter, places) & ~_SPACE[text[places]]
+        entries = np.zeros(len(starts), np.int64)
+        if words.any():
+            chosen = text[np.repeat(words, lengths)]
+            cuts = np.append(0, np.cumsum(lengths[words]))[np.append(np.arange(0, words.sum(), _JOINED), words.sum())]
+            joined = [chosen[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:])]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            last = np.flatnonzero(self.ends_word[ids])
+            if len(last) == words.sum():  # each word has one end
+                entries[words] = self._remember(ids, np.diff(last, prepend=-1))
+            else:
+                words[:] = False
+        if not words.all():
+            entries[~words] = super()._encode_new(data, starts[~words], stops[~words])
+        return entries
+
     def _encode_mixed(self, texts: pa.Array, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         flat, ends = self.encode_bytes(*text_bytes(texts.filter(pa.array(~alone))))
         parts, rest = [], iter(range(len(ends) - 1))
