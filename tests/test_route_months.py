@@ -32,13 +32,13 @@ def test_order_repeats_and_corrections(spark, small_dir, tmp_path):
     months = spark.read.parquet(os.path.join(out, "counts"))
     before = months.agg(F.max("batch_id")).first()[0]
     # A correction of one file, without its late rows, rewrites its months only; a file without usable rows leaves nothing behind.
-    kept = events.where((F.col("source_file") != names[0]) | F.trim("service_date").startswith("2024-01"))
-    _land(kept.where(F.col("source_file") == names[0]), landed, "corrected")
+    kept = events.where((F.col("source_file") != names[2]) | F.trim("service_date").startswith("2024-02"))
+    _land(kept.where(F.col("source_file") == names[2]), landed, "corrected")
     run_route_months(spark, landed, out, checkpoint)
     assert _rows(read_route_months(spark, out)) == _rows(route_months(delay_counts(kept)).select(read_route_months(spark, out).columns))
     touched = spark.read.parquet(os.path.join(out, "counts")).where(F.col("batch_id") > before).select("year", "month").distinct().count()
     assert 0 < touched < months.select("year", "month").distinct().count()
-    _land(events.where(F.col("source_file") == names[-1]).withColumn("service_date", F.lit("N/A")), landed, "emptied")
+    _land(events.where(F.col("source_file") == names[0]).withColumn("service_date", F.lit("N/A")), landed, "emptied")
     run_route_months(spark, landed, out, checkpoint)
-    left = kept.where(F.col("source_file") != names[-1])
+    left = kept.where(F.col("source_file") != names[0])
     assert _rows(read_route_months(spark, out)) == _rows(route_months(delay_counts(left)).select(read_route_months(spark, out).columns))
