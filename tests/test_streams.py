@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from transitlens.operators.live import residual_labels
 from transitlens.operators.reliability import delay_histogram
 from transitlens.plans.live import load_forecasts, match_actuals_batch
-from transitlens.plans.reliability import load_events
 from transitlens.plans.serving import calibration_offsets, delays_before_polls
 from transitlens.streaming import matching, snapshots
 from transitlens.tables import read_table
@@ -37,20 +36,24 @@ def test_snapshot_log_keeps_late_polls_once(spark, small_dir, tmp_path):
     assert snapshots.read_snapshot_log(spark, args[1]).count() == want.count()
 
 
-def test_forecasts_wait_for_actuals(spark, small_dir, tmp_path):
-    feed, events = read_table(spark, small_dir, "live_feed"), load_events(spark, small_dir)
-    _land(feed.where(F.col("observed_at") < F.lit(feed.agg(F.max("observed_at")).first()[0])), str(tmp_path / "feed"))
-    args = [str(tmp_path / "feed"), None, str(tmp_path / "store"), str(tmp_path / "checkpoint")]
-    args[1] = lambda: events.where("false")
-    matching.run_match_stream(spark, *args, max_files_per_trigger=2)
-    assert matching.read_matches(spark, args[2]).isEmpty()
-    # The last poll lands after the actuals of all others.
-    feed.where(F.col("observed_at") == F.lit(feed.agg(F.max("observed_at")).first()[0])).write.mode("append").parquet(args[0])
-    args[1] = lambda: events
-    matching.run_match_stream(spark, *args)
-    want = match_actuals_batch(spark, small_dir).select(*matching.MATCH_KEY)
-    got = matching.read_matches(spark, args[2]).select(*matching.MATCH_KEY)
-    assert want.count() == got.count() > 0 and got.exceptAll(want).isEmpty()
+def test_forecasts_and_arrivals_match_in_any_order(spark, small_dir, tmp_path):
+    """Half of the arrivals land before all polls, half after them, and the last poll lands after everything."""
+    feed, events = read_table(spark, small_dir, "live_feed"), read_table(spark, small_dir, "arrival_events").where("service_date like '%2026%'")
+    last = F.col("observed_at") == F.lit(feed.agg(F.max("observed_at")).first()[0])
+    paths = [str(tmp_path / n) for n in ("feed", "arrivals", "store", "checkpoint")]
+    _land(feed.where(~last), paths[0])
+    half = F.crc32("half_trip_id") % 2 == 0
+    events.where(half).coalesce(1).write.parquet(paths[1])
+    matching.run_match_stream(spark, *paths, max_files_per_trigger=2)
+    some = matching.read_matches(spark, paths[2]).count()
+    events.where(~half).coalesce(1).write.mode("append").parquet(paths[1])
+    matching.run_match_stream(spark, *paths)
+    feed.where(last).write.mode("append").parquet(paths[0])
+    matching.run_match_stream(spark, *paths)
+    want = match_actuals_batch(spark, small_dir).select(*matching.MATCH_COLUMNS)
+    got = matching.read_matches(spark, paths[2])
+    assert 0 < some < want.count() == got.count() and got.exceptAll(want).isEmpty()
+    assert matching.read_match_metrics(spark, paths[2]).agg(F.sum("matches")).first()[0] >= got.count()
 
 
 def test_event_seconds_are_rounded_before_labelling(spark):
