@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from transitlens.operators.live import residual_labels
@@ -9,6 +10,7 @@ from transitlens.operators.reliability import delay_histogram
 from transitlens.plans.live import load_forecasts, match_actuals_batch
 from transitlens.plans.serving import calibration_offsets, delays_before_polls
 from transitlens.streaming import matching, snapshots
+from transitlens.streaming.state import history_state_function, scoring_state_function
 from transitlens.tables import read_table
 
 
@@ -82,3 +84,37 @@ def test_later_arrivals_change_no_earlier_output(spark):
     days = spark.sql("SELECT explode(array(date'2026-01-05', date'2026-01-06', date'2026-01-07')) AS service_day")
     found = {r[0].day: r[1] for r in calibration_offsets(labels, days, prior_matches=1).collect()}
     assert found[5] == 0 and found[6] == 1 and found[7] == 1
+
+
+class _State:
+    """The state of one key, as a stream hands it over between batches."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _run(function, state, rows):
+    return pd.concat(list(function(("1", "s"), iter([pd.DataFrame(rows)]), state)) or [pd.DataFrame()], ignore_index=True)
+
+
+def test_a_forecast_landing_days_late_finds_its_history():
+    at = pd.Timestamp("2026-01-05 08:00")
+    arrivals = [{"kind": "arrival", "event_ts": at + pd.Timedelta(minutes=i), "delay": float(i)} for i in range(40)]
+    ask = {"kind": "forecast", "observed_at": at, "prediction_id": "p", "trip_id": "t", "delay": None}
+    function, state = history_state_function(), _State()
+    later = _run(function, state, [*arrivals, ask | {"event_ts": at + pd.Timedelta(days=3)}])
+    late = _run(function, state, [ask | {"event_ts": at + pd.Timedelta(minutes=35)}])
+    assert later["lag_1"][0] == 39 and late["lag_1"][0] == 34 and late["history_count"][0] == 32
+
+
+def test_buses_that_arrive_together_both_count():
+    at = pd.Timestamp("2026-01-05 08:00")
+    row = {"observed_at": at, "poll_ts": at, "prediction_rank": 1, "actual_ts": at + pd.Timedelta(minutes=5)}
+    first = [row | {"prediction_id": t, "trip_id": t, "actual_delay": d} for t, d in (("a", 3.0), ("b", 7.0))]
+    later = at + pd.Timedelta(minutes=10)
+    ask = {"observed_at": later, "poll_ts": later, "prediction_rank": 1, "prediction_id": "c", "trip_id": "c", "actual_delay": None, "actual_ts": pd.NaT}
+    function, state = scoring_state_function(0.0, [1.0, 10.0], 0.0), _State()
+    _run(function, state, first)
+    assert _run(function, state, [ask])["prediction"][0] == 7.0 + 10 * 3.0

@@ -28,11 +28,14 @@ HISTORY_OUTPUT = (
 )
 HISTORY_STATE = "times array<long>, delays array<double>, seen long"
 
+# How long after the newest forecast of its route and stop an older one may land and still find its history.
+LATENESS_MINUTES = 60 * 24 * 30
+
 SCORING_OUTPUT = (
     "route_id string, stop_id string, observed_at timestamp, prediction_id string, trip_id string, "
     "history_count int, prediction double, actual_delay double, state_update string"
 )
-SCORING_STATE = "delays array<double>, due array<long>, waiting array<double>"
+SCORING_STATE = "delays array<double>, due array<long>, trips array<string>, waiting array<double>"
 
 
 def history_figures(recent: Sequence[float], lags: int = 5, windows: Sequence[int] = (5, 10, 32)) -> dict:
@@ -51,7 +54,7 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return ts.astype("datetime64[us]").astype("int64").to_numpy()
 
 
-def history_state_function(depth: int = DEPTH, lateness_minutes: int = 720):
+def history_state_function(depth: int = DEPTH, lateness_minutes: int = LATENESS_MINUTES):
     """The state function of the history stream.
 
     Input rows: ``kind`` = arrival (``event_ts`` = actual time, ``delay``) or
@@ -103,7 +106,7 @@ def history_state_function(depth: int = DEPTH, lateness_minutes: int = 720):
     return run
 
 
-def history_stream(timeline: DataFrame, depth: int = DEPTH, lateness_minutes: int = 720) -> DataFrame:
+def history_stream(timeline: DataFrame, depth: int = DEPTH, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per-forecast delay history from a streaming timeline of arrivals and forecasts (see the state function)."""
     return timeline.groupBy("route_id", "stop_id").applyInPandasWithState(
         history_state_function(depth, lateness_minutes), HISTORY_OUTPUT, HISTORY_STATE, "append",
@@ -126,13 +129,13 @@ def scoring_state_function(intercept: float, weights: Sequence[float], fill: flo
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         values, waiting = [], {}
         if state.exists:
-            values, waiting = list(state.get[0]), dict(zip(state.get[1], state.get[2]))
+            values, waiting = list(state.get[0]), dict(zip(zip(state.get[1], state.get[2]), state.get[3]))
         new = pd.concat(list(batches), ignore_index=True).sort_values(
             ["observed_at", "prediction_rank", "prediction_id"], kind="stable")
         polled, came = _micros(new["poll_ts"]), _micros(new["actual_ts"])
         rows = []
         for i, rec in enumerate(new.itertuples(index=False)):
-            for due in sorted(t for t in waiting if t < polled[i]):
+            for due in sorted(bus for bus in waiting if bus[0] < polled[i]):
                 values.append(waiting.pop(due))
             values = values[-depth:]
             lags = [values[-k] if len(values) >= k else fill for k in range(1, len(w) + 1)]
@@ -146,8 +149,8 @@ def scoring_state_function(intercept: float, weights: Sequence[float], fill: flo
             if not observed:
                 values.append(pred)
             elif came[i] >= polled[i]:
-                waiting[int(came[i])] = float(rec.actual_delay)
-        state.update((values[-depth:], list(waiting), list(waiting.values())))
+                waiting[int(came[i]), rec.trip_id] = float(rec.actual_delay)
+        state.update((values[-depth:], [bus[0] for bus in waiting], [bus[1] for bus in waiting], list(waiting.values())))
         if rows:
             yield pd.DataFrame(rows, columns=cols)
 
