@@ -10,22 +10,44 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.functions.timefmt import local_wall_clock
+from transitlens.operators.serving import landed_requests
 from transitlens.plans import serving, streams
 from transitlens.plans.features import load_model_events
 from transitlens.plans.live import load_forecasts
 from transitlens.streaming.state import history_figures
+from transitlens.tables import read_table
 
 
-def test_score_requests_one_finite_score_per_forecast(spark, small_dir):
-    out = serving.score_requests(spark, small_dir).toPandas()
-    forecasts = load_forecasts(spark, small_dir).where("scheduled_time IS NOT NULL").count()
-    assert len(out) == forecasts
-    assert np.isfinite(out["model_prediction"]).all()
+def test_every_live_forecast_has_a_score_or_an_error(spark, small_dir):
+    out = serving.score_live_forecasts(spark, small_dir).toPandas()
+    assert len(out) == load_forecasts(spark, small_dir).count()
+    assert (out["scheduled_ts"].isna() == out["error"].notna()).all() and out["error"].notna().any()
+    assert np.isfinite(out.loc[out["error"].isna(), "model_prediction"]).all()
     assert out["baseline"].notna().all()
     known_routes = set(load_model_events(spark, small_dir).where("year <= 2024").toPandas()["route_id"])
     assert (out["unknown_route"] == ~out["route_id"].isin(known_routes)).all()
 
 
+def test_every_request_has_a_score_or_an_error(spark, small_dir):
+    asked = read_table(spark, small_dir, "forecast_requests").toPandas().set_index("request_id")
+    out = serving.score_requests(spark, small_dir).toPandas().set_index("request_id")
+    assert len(out) == len(asked) and set(out.index) == set(asked.index)
+    assert (out["model_prediction"].isna() == out["error"].notna()).all()
+    assert out["error"].notna().mean() < 0.05 and out["headway_filled"].max() <= 120
+    assert out["scheduled_ts"].dropna().dt.hour.between(4, 23).mean() > 0.9  # service hours on the local clock
+
+
+def test_requests_as_callers_send_them(spark):
+    """Made-up requests: offset, Z and local times, seconds for minutes, a blank direction, and times that say nothing."""
+    times = ["2026-01-05T08:00:00-05:00", "2026-07-01T12:00:00Z", "2026-01-05T08:00:00", "2026-01-05 08:00:00", "2026-01-05", "12:30", "2026-02-31T08:00:00", None]
+    rows = [(i, " 01 ", "7.0", "", t, 600.0 if i else 120.0) for i, t in enumerate(times)]
+    table = spark.createDataFrame(rows, "request_id long, route_id string, stop_id string, direction_id string, scheduled_time string, scheduled_headway double")
+    found = landed_requests(table).orderBy("request_id").collect()
+    assert [r["scheduled_ts"] and str(r["scheduled_ts"])[:16] for r in found] == ["2026-01-05 08:00", "2026-07-01 08:00", "2026-01-05 08:00", "2026-01-05 08:00", *[None] * 4]
+    assert [r["scheduled_headway"] for r in found] == [120.0, *[10.0] * 7]
+    assert {(r["route_id"], r["stop_id"], r["direction_id"]) for r in found} == {("01", "7", None)}
+
+
 def test_forecast_horizon_grid(spark, small_dir):
     out = serving.forecast_horizon(spark, small_dir).toPandas()
     sizes = out.groupby(["route_id", "stop_id"]).size()

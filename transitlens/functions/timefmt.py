@@ -54,3 +54,17 @@ def local_wall_clock(instant: Column | str, zone: str = SERVICE_TIME_ZONE) -> Co
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 text with an offset as an instant; unparseable text is null."""
     return col_of(c).try_cast("timestamp")
+
+
+_TIMED = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{2}"
+_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})\s*$"
+
+
+def parse_local_time(c: Column | str, zone: str = SERVICE_TIME_ZONE) -> Column:
+    """ISO-8601 text as wall-clock time in ``zone``: text with an offset or ``Z`` is an instant, other text already local.
+
+    Text without a date and a time of day, or with impossible ones, is null.
+    """
+    s = F.trim(col_of(c))
+    instant = local_wall_clock(s.try_cast("timestamp"), zone)
+    return F.when(s.rlike(_TIMED), F.when(s.rlike(_OFFSET), instant).otherwise(s.try_cast("timestamp_ntz")))
