@@ -1,4 +1,4 @@
-"""Delay models on MLlib: the feature table, fitting, quantile model, bundles, sweeps and scores.
+"""Delay models on MLlib: the feature table, fitting, bundles, sweeps and scores.
 
 The feature table is built in one pass per window shape: all route-stop series
 features share one (series, bucket) window, trip features one trip window, and the
@@ -242,47 +242,6 @@ def load_bundle(spark, path: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(f"{path}/model"), manifest
 
 
-# ---------------------------------------------------------------- quantile model
-
-def pinball(q: float, actual: Column, pred: Column) -> Column:
-    diff = actual - pred
-    return F.greatest(q * diff, (q - 1) * diff)
-
-
-def fit_quantile_table(events: DataFrame, q: float = 0.35, min_rows: int = 20,
-                       train_years: Sequence[int] = TRAIN_YEARS,
-                       levels: Sequence[str] = ("route_stop_hour", "route_stop", "route_hour", "route", "hour")) -> dict:
-    """Training quantile of delay per level key, for groups with at least ``min_rows`` rows.
-
-    One grouping-sets aggregation computes every level's exact quantile; the
-    prediction for an event is the quantile of its most specific qualifying group,
-    else the global training quantile.
-    """
-    train = events.where(feat.is_training(train_years)).withColumn("hour", F.hour("scheduled_ts"))
-    key_cols = ["route_id", "stop_id", "hour"]
-    sets = [[F.col(k) for k in LEVELS[lvl]] for lvl in levels]
-    agg = train.groupingSets(sets, *[F.col(c) for c in key_cols]).agg(
-        F.grouping_id(*[F.col(c) for c in key_cols]).alias("_gid"),
-        F.count(F.lit(1)).alias("_n"), F.percentile(D, q).alias("_q"),
-    ).where(F.col("_n") >= min_rows)
-    tables = {}
-    for lvl in levels:
-        keys = LEVELS[lvl]
-        gid = sum(1 << (len(key_cols) - 1 - i) for i, c in enumerate(key_cols) if c not in keys)
-        tables[lvl] = agg.where(F.col("_gid") == gid).select(*keys, F.col("_q").alias(f"q__{lvl}"))
-    glob = train.agg(F.percentile(D, q).alias("q__global"))
-    return {"levels": list(levels), "tables": tables, "global": glob}
-
-
-def apply_quantile_table(events: DataFrame, model: dict) -> DataFrame:
-    ev = events.withColumn("hour", F.hour("scheduled_ts"))
-    for lvl in model["levels"]:
-        ev = ev.join(model["tables"][lvl], list(LEVELS[lvl]), "left")
-    ev = ev.join(F.broadcast(model["global"]), how="left")
-    pred = F.coalesce(*[F.col(f"q__{lvl}") for lvl in model["levels"]], F.col("q__global"))
-    return ev.select(*KEY, F.col(D).alias("actual_delay"), pred.alias("prediction"))
-
-
 # ---------------------------------------------------------------- sweep and scoring
 
 def timed_fit(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, float]:
