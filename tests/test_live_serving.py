@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.functions.timefmt import local_wall_clock
-from transitlens.operators.serving import landed_requests
+from transitlens.operators.live import residual_labels
+from transitlens.operators.serving import error_bands, landed_requests
 from transitlens.plans import serving, streams
 from transitlens.plans.features import load_model_events
 from transitlens.plans.live import load_forecasts
+from transitlens.plans.reliability import load_events
 from transitlens.streaming.state import history_figures
 from transitlens.tables import read_table
 
@@ -65,14 +67,40 @@ def test_history_fallback_sources(spark, small_dir):
     assert out[["lag_1", "lag_5", "roll_mean_5"]].notna().all().all()
 
 
-def test_blend_forecasts_band_contains_informed(spark, small_dir):
+def test_blend_forecasts_means_and_bands(spark, small_dir):
     out = serving.blend_forecasts(spark, small_dir).toPandas()
-    assert (out["lower"] <= out["official_informed"]).all() and (out["official_informed"] <= out["upper"]).all()
+    assert out[["lower", "upper"]].notna().all().all() and (out["lower"] < out["upper"]).all()
     has_all = out.dropna(subset=["model_prediction", "official_delay_minutes", "baseline"])
     mean3 = (has_all["model_prediction"] + has_all["official_delay_minutes"] + has_all["baseline"]) / 3
     assert np.allclose(has_all["ensemble_mean"], mean3)
 
 
+def test_band_holds_nine_arrivals_of_ten(spark, medium_dir):
+    came = residual_labels(load_forecasts(spark, medium_dir), load_events(spark, medium_dir))
+    out = serving.blend_forecasts(spark, medium_dir).join(
+        came.select("observed_at", "prediction_id", "actual_delay_minutes"), ["observed_at", "prediction_id"]).toPandas()
+    assert abs(out["actual_delay_minutes"].between(out["lower"], out["upper"]).mean() - 0.9) < 0.05
+
+
+def test_error_bands_use_earlier_days_only(spark):
+    rng = np.random.default_rng(3)
+    days = pd.date_range("2026-01-01", periods=6).date
+    errors = pd.DataFrame({"known_day": rng.choice(days[1:], 3000), "error": rng.normal(1, 3, 3000)})
+    asked = spark.createDataFrame(pd.DataFrame({"service_day": [*days, days[2]]}))
+    found = error_bands(spark.createDataFrame(errors), asked, 0.8).toPandas().set_index("service_day")
+    assert len(found) == 6
+    for day in days:
+        known = errors.loc[errors["known_day"] < day, "error"]
+        assert found.loc[day, "known_errors"] == len(known)
+        if len(known):
+            low, high = np.quantile(known, [0.1, 0.9], method="inverted_cdf")
+            assert abs(found.loc[day, "error_low"] - low) <= 0.051 and abs(found.loc[day, "error_high"] - high) <= 0.051
+        else:
+            assert found.loc[day, ["error_low", "error_high"]].isna().all()
+    nothing = error_bands(spark.createDataFrame(errors).where("error > 1e9"), asked).toPandas()
+    assert len(nothing) == 6 and (nothing["known_errors"] == 0).all()
+
+
 def test_live_gap_coverage_bounds(spark, small_dir):
     out = serving.live_gap(spark, small_dir).toPandas()
     assert out["trip_id"].is_unique
