@@ -49,6 +49,14 @@ def test_spectrum(events, windows):
     np.testing.assert_allclose(found[["fft_freq_1", "fft_freq_2", "fft_freq_3"]], (strongest + 1) / 10)
 
 
+@pytest.mark.parametrize("feature", [feat.shape_features, feat.spectral_features, feat.wavelet_features])
+def test_plans_stay_small(events, feature, capsys):
+    """Spark compiles a step only if its expressions are short; otherwise it interprets them row by row."""
+    feature(events).explain()
+    longest = max(len(line) for line in capsys.readouterr().out.splitlines())
+    assert 0 < longest < 20_000
+
+
 @pytest.mark.parametrize("feature", [feat.lag_features, feat.rolling_features, feat.shape_features, feat.wavelet_features,
                                      feat.sequence_examples])
 def test_split_series_give_the_same(events, feature):

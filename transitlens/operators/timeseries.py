@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.operators.features import DB4_DEC_HI, DB4_DEC_LO, KEY_COLS, _series_input
+from transitlens.operators.features import KEY_COLS, _series_input
 from transitlens.operators.series import D, DEFAULT_SPLIT_ROWS, HALO, SERIES_KEYS, series_frame
+from transitlens.operators.window_terms import DB4_DEC_HI, DB4_DEC_LO
 
 
 # ---------------------------------------------------------------- hourly grid and gap filling
