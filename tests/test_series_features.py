@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.operators import features as feat
+from transitlens.operators.models import feature_table
 from transitlens.plans.features import load_model_events
 
 KEY = ["route_id", "stop_id", "half_trip_id", "time_point_order", "scheduled_ts"]
@@ -57,6 +58,24 @@ def test_plans_stay_small(events, feature, capsys):
     assert 0 < longest < 20_000
 
 
+def test_feature_table_holds_what_the_single_features_find(events, capsys):
+    table = feature_table(events)
+    found = table.toPandas().sort_values(KEY).reset_index(drop=True)
+    singles = (feat.lag_features, feat.rolling_features, feat.shape_features, feat.wavelet_features, feat.headway_history,
+               feat.trip_history)
+    for single in singles:
+        expected = single(events).toPandas().sort_values(KEY).reset_index(drop=True)
+        names = [c for c in expected if c not in KEY]
+        assert len(found) == len(expected) > 0
+        np.testing.assert_allclose(found[names].to_numpy(), expected[names].to_numpy(), atol=1e-9, err_msg=single.__name__)
+        means = [c for c in names if c.startswith(("roll_mean", "trip_mean"))]
+        np.testing.assert_array_equal(found[means].to_numpy(), expected[means].to_numpy())
+    # Its windows gather delays and leave figures to batches: a figure over a moving window reads the window anew for each row.
+    capsys.readouterr()
+    table.explain()
+    assert "stddev_samp(delay_minutes" not in "".join(x for x in capsys.readouterr().out.splitlines() if " Window [" in x)
+
+
 @pytest.mark.parametrize("feature", [feat.lag_features, feat.rolling_features, feat.shape_features, feat.wavelet_features,
                                      feat.sequence_examples])
 def test_split_series_give_the_same(events, feature):
