@@ -87,6 +87,22 @@ def test_subsets_equal_separate_fits(delays):
         compare_subsets(delays.where("year = 2024"), sets, "actual_delay", part)
 
 
+def test_subsets_read_rows_as_one_array(delays):
+    """Rows reach Python as an array and the part's name, however many columns there are."""
+    seen = []
+
+    def kept(self, func, schema, *args):
+        seen.append(self.dtypes)
+        return arrow(self, func, schema, *args)
+
+    arrow = type(delays).mapInArrow
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(delays), "mapInArrow", kept)
+        compare_subsets(delays, {"all": ["load", "rain", "noise"]}, "actual_delay",
+                        F.when(F.col("year") == 2024, "train").otherwise("holdout"))
+    assert seen == [[("part", "string"), ("values", "array<double>")], [("values", "array<double>")]]
+
+
 def test_only_a_better_model_becomes_current(spark, delays):
     store = work_path(spark, "store")
     good, bad = (mdl.model_pipeline("ridge", [c]).fit(delays) for c in ("load", "noise"))

@@ -5,13 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "_label"
 
 
+def _values(columns: Sequence[str]) -> Column:
+    """The columns as one array, which Spark hands to Python much faster than as many columns."""
+    return F.array(*[F.col(c).cast("double") for c in columns])
+
+
+def _complete(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays of :func:`_values` as rows of a matrix after a constant 1, and which rows miss no value."""
+    x = np.ones((len(lists), width))
+    x[:, 1:] = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width - 1)
+    return x, ~np.isnan(x).any(axis=1)
+
+
 def product_sums(rows: DataFrame, columns: Sequence[str], part: Column) -> dict[str, np.ndarray]:
     """For each value of ``part``, the sums over its rows of all products of two columns.
 
@@ -22,19 +34,22 @@ def product_sums(rows: DataFrame, columns: Sequence[str], part: Column) -> dict[
     width = len(columns) + 1
     upper = np.triu_indices(width)
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for name, group in batch.groupby("_part"):
-                x = np.column_stack([np.ones(len(group)), group[list(columns)].to_numpy(np.float64)])
-                x = x[~np.isnan(x).any(axis=1)]
-                sums[name] = sums.get(name, 0.0) + x.T @ x
+            x, complete = _complete(batch.column("values"), width)
+            parts = batch.column("part").dictionary_encode()
+            codes = parts.indices.to_numpy(zero_copy_only=False)
+            for code, name in enumerate(parts.dictionary.to_pylist()):
+                chosen = x[complete & (codes == code)]
+                sums[name] = sums.get(name, 0.0) + chosen.T @ chosen
         for name, total in sums.items():
-            yield pd.DataFrame({"part": name, "i": upper[0], "j": upper[1], "total": total[upper]})
+            yield pa.RecordBatch.from_pydict({"part": [name] * len(upper[0]), "i": pa.array(upper[0], pa.int32()),
+                                              "j": pa.array(upper[1], pa.int32()), "total": total[upper]})
 
-    wanted = rows.select(part.cast("string").alias("_part"), *[F.col(c).cast("double") for c in columns])
+    wanted = rows.select(part.cast("string").alias("part"), _values(columns).alias("values"))
     found: dict[str, np.ndarray] = {}
-    for r in wanted.mapInPandas(add_up, "part string, i int, j int, total double").groupBy("part", "i", "j").agg(
+    for r in wanted.mapInArrow(add_up, "part string, i int, j int, total double").groupBy("part", "i", "j").agg(
             F.sum("total").alias("total")).collect():
         matrix = found.setdefault(r["part"], np.zeros((width, width)))
         matrix[r["i"], r["j"]] = matrix[r["j"], r["i"]] = r["total"]
@@ -80,14 +95,14 @@ def compare_subsets(rows: DataFrame, sets: Mapping[str, Sequence[str]], label: s
     weights = np.column_stack([solve_ridge(train, [place[c] for c in names], target, penalty) for names in sets.values()])
     weights[target] = -1.0  # a row times these weights is prediction minus label
 
-    def absolute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def absolute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.column_stack([np.ones(len(batch)), batch.to_numpy(np.float64)])
-            errors = np.abs(x[~np.isnan(x).any(axis=1)] @ weights)
-            yield pd.DataFrame({"model": np.arange(errors.shape[1]), "total": errors.sum(axis=0)})
+            x, complete = _complete(batch.column("values"), len(weights))
+            errors = np.abs(x[complete] @ weights)
+            yield pa.RecordBatch.from_pydict({"model": pa.array(range(errors.shape[1]), pa.int32()), "total": errors.sum(axis=0)})
 
-    held = rows.where(F.col("_split") == "holdout").select(*[F.col(c).cast("double") for c in [*columns, LABEL]])
-    totals = {r["model"]: r["total"] for r in held.mapInPandas(absolute, "model int, total double").groupBy("model").agg(
+    held = rows.where(F.col("_split") == "holdout").select(_values([*columns, LABEL]).alias("values"))
+    totals = {r["model"]: r["total"] for r in held.mapInArrow(absolute, "model int, total double").groupBy("model").agg(
         F.sum("total").alias("total")).collect()}
     n = float(holdout[0, 0])
     spread = float(holdout[target, target] / n - (holdout[0, target] / n) ** 2)
