@@ -103,6 +103,16 @@ def test_subsets_read_rows_as_one_array(delays):
     assert seen == [[("part", "string"), ("values", "array<double>")], [("values", "array<double>")]]
 
 
+def test_fits_read_parts_of_bounded_size(delays):
+    columns = ["load", "rain", "actual_delay"]
+    one = delays.coalesce(1)
+    parts = [mdl.fit_parts(one, columns, part_rows=500).rdd.glom().collect() for _ in range(2)]
+    assert len(parts[0]) == 12 and max(map(len, parts[0])) < 700
+    assert parts[0] == parts[1]
+    assert sorted(row for part in parts[0] for row in part) == sorted(one.select(*columns).collect())
+    assert mdl.fit_parts(one, columns).rdd.getNumPartitions() == 1
+
+
 def test_only_a_better_model_becomes_current(spark, delays):
     store = work_path(spark, "store")
     good, bad = (mdl.model_pipeline("ridge", [c]).fit(delays) for c in ("load", "noise"))
